@@ -29,10 +29,15 @@ def positioned(
     order: Sequence[Column],
     value: str | None = None,
     buckets: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``pos`` (0-based rank of each row within ``group`` by ``order``) and,
     when ``value`` is given, ``prev`` (that column on the preceding row).
 
+    With ``weight`` each row stands for that many equal items (a count per
+    distinct value): ``pos`` is then the number of items before the row
+    (``prev`` is only defined without ``weight``).
+
     ``order`` must be a total order (end it with a unique key).  The summary
     that is broadcast has one row per group and bucket, so its size is bounded
     by ``groups * buckets`` whatever the data size.
@@ -42,12 +47,18 @@ def positioned(
         "_bucket", F.spark_partition_id()
     )
     w = Window.partitionBy(group, "_bucket").orderBy(*order)
-    rows = ranged.withColumn("_local", F.row_number().over(w) - F.lit(1))
+    if weight is None:
+        rows = ranged.withColumn("_local", F.row_number().over(w) - F.lit(1))
+        size = F.count(F.lit(1))
+    else:
+        before = w.rowsBetween(Window.unboundedPreceding, -1)
+        rows = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+        size = F.sum(weight)
     last_of = []
     if value is not None:
         rows = rows.withColumn("_lag", F.lag(value).over(w))
         last_of = [F.max_by(value, "_local").alias("_last")]
-    summary = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"), *last_of)
+    summary = rows.groupBy(group, "_bucket").agg(size.alias("_cnt"), *last_of)
     ws = Window.partitionBy(group).orderBy("_bucket")
     summary = summary.select(
         group,

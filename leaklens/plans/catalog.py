@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leaklens.operators import agreement as ag
+from leaklens.operators import bands as bd
 from leaklens.operators import distributions as dist
+from leaklens.operators import notes as nt
 from leaklens.operators import readings as rd
 from leaklens.operators import yields as yl
+from leaklens.session import new_run_path
 from leaklens.sources.tables import load_tests
 
 
@@ -132,3 +136,120 @@ def baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.channel_scorecard(load_tests(spark, data_dir))
+
+
+# -- line test against audit test ------------------------------------------------
+
+def audit_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ag.audit_population(load_tests(spark, data_dir)).select("test_id", "sheet", "verdict", "audit_verdict")
+
+
+def agreement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ag.agreement_rates(load_tests(spark, data_dir))
+
+
+def agreement_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ag.agreement_crosstab(load_tests(spark, data_dir))
+
+
+def agreement_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ag.agreement_drilldown(load_tests(spark, data_dir))
+
+
+def audit_failed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ag.audit_failed_channels(load_tests(spark, data_dir))
+
+
+def agreement_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ag.agreement_findings(load_tests(spark, data_dir))
+
+
+def serial_join_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ag.serial_join_correlation(load_tests(spark, data_dir))
+
+
+def verdict_r2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ag.verdict_r2(load_tests(spark, data_dir))
+
+
+def false_reject_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ag.false_reject_bands(load_tests(spark, data_dir))
+
+
+def outcome_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests kept for band selection with both_ok and both_nok on, escape and false_reject off."""
+    flags = {"both_ok": True, "both_nok": True, "escape": False, "false_reject": False}
+    return ag.outcome_filter_view(load_tests(spark, data_dir), flags)
+
+
+# -- failure notes -----------------------------------------------------------------
+
+def top_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nt.top_failure_reasons(load_tests(spark, data_dir))
+
+
+def failure_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nt.failure_categories(load_tests(spark, data_dir))
+
+
+def defect_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nt.defect_terms(load_tests(spark, data_dir))
+
+
+def defect_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nt.defect_clusters(load_tests(spark, data_dir))
+
+
+# -- pressure bands ----------------------------------------------------------------
+
+def band_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.band_success(load_tests(spark, data_dir))
+
+
+def audit_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.audit_compatibility(load_tests(spark, data_dir))
+
+
+def max_yield_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.max_yield_band(load_tests(spark, data_dir))
+
+
+def multi_objective_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.multi_objective_band(load_tests(spark, data_dir))
+
+
+def robust_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.robust_band(load_tests(spark, data_dir))
+
+
+def adaptive_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.adaptive_band(load_tests(spark, data_dir))
+
+
+def target_setpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.target_setpoints(load_tests(spark, data_dir))
+
+
+def band_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.band_sensitivity(load_tests(spark, data_dir))
+
+
+def band_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.band_risk_summary(load_tests(spark, data_dir))
+
+
+def band_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.band_recommendations(load_tests(spark, data_dir))
+
+
+def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.iqr_outliers(load_tests(spark, data_dir))
+
+
+def band_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pressure-range job with the default request (max-yield, every test kept).
+
+    Its tables are written to a fresh folder below the shared root.
+    """
+    return bd.band_optimization(load_tests(spark, data_dir), "max_yield", None,
+                                output=new_run_path(spark, "band_optimization"))
