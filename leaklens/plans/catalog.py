@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from leaklens.operators import agreement as ag
 from leaklens.operators import bands as bd
 from leaklens.operators import distributions as dist
+from leaklens.operators import ingest as ing
 from leaklens.operators import notes as nt
 from leaklens.operators import readings as rd
 from leaklens.operators import yields as yl
 from leaklens.session import new_run_path
-from leaklens.sources.tables import load_tests
+from leaklens.plans import jobs
+from leaklens.sources.export import export_tests
+from leaklens.sources.tables import TESTS, load_cells, load_exports, load_requests, load_tests, read_table
 
 
 def channel_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,3 +256,75 @@ def band_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return bd.band_optimization(load_tests(spark, data_dir), "max_yield", None,
                                 output=new_run_path(spark, "band_optimization"))
+
+
+# -- workbook upload ---------------------------------------------------------------
+
+def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.header_mapping(load_cells(spark, data_dir))
+
+
+def failed_column_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.failed_column_detect(load_cells(spark, data_dir))
+
+
+def sheet_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.sheet_union(load_cells(spark, data_dir))
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.clean_readings(load_cells(spark, data_dir))
+
+
+def clean_failed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.clean_failed_channels(load_cells(spark, data_dir))
+
+
+def clean_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.clean_verdicts(load_cells(spark, data_dir))
+
+
+def audit_marker_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.audit_marker_override(load_cells(spark, data_dir))
+
+
+def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.clean_dates(load_cells(spark, data_dir))
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all uploaded cells into the test table and store it as a new version."""
+    return jobs.ingest_workbooks(load_cells(spark, data_dir), new_run_path(spark, "workbook_ingest"))
+
+
+def tests_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = jobs.merge_upload(load_tests(spark, data_dir), load_cells(spark, data_dir),
+                               new_run_path(spark, "tests_merge"))
+    return merged.select("test_id", "workbook", "sheet", "row_index", "verdict", "audit_verdict",
+                         "p1", "p2", "p3", "p4")
+
+
+def upload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.upload_summary(load_cells(spark, data_dir), new_run_path(spark, "upload_summary"))
+
+
+# -- document-store records, export and stored-table hygiene -----------------------
+
+def record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.load_records(load_exports(spark, data_dir), new_run_path(spark, "record_ingest"))
+
+
+def record_channel_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.record_channel_yield(load_exports(spark, data_dir), new_run_path(spark, "record_channel_yield"))
+
+
+def tests_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_tests(load_tests(spark, data_dir), new_run_path(spark, "tests_export"))
+
+
+def repeated_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.repeated_test_rows(read_table(spark, data_dir, TESTS), new_run_path(spark, "repeated_test_rows"))
+
+
+def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.validate_requests(load_requests(spark, data_dir), new_run_path(spark, "request_validation"))
