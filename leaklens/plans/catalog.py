@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leaklens.operators import agreement as ag
+from leaklens.operators import anomalies as an
 from leaklens.operators import bands as bd
 from leaklens.operators import distributions as dist
 from leaklens.operators import ingest as ing
@@ -328,3 +329,25 @@ def repeated_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.validate_requests(load_requests(spark, data_dir), new_run_path(spark, "request_validation"))
+
+
+# -- anomalies ---------------------------------------------------------------------
+
+def zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.zscore_anomalies(load_tests(spark, data_dir))
+
+
+def isolation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.isolation_anomalies(load_tests(spark, data_dir))
+
+
+def density_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.density_anomalies(load_tests(spark, data_dir))
+
+
+def anomaly_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.anomaly_vote(load_tests(spark, data_dir))
+
+
+def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.anomaly_report(load_tests(spark, data_dir))
