@@ -108,7 +108,7 @@ def audit_failed_channels(tests: DataFrame) -> DataFrame:
     nok = audit_population(tests).where(F.col("audit_verdict") == "NOK")
     agg = nok.agg(
         F.count(F.lit(1)).alias("m"),
-        *[F.sum(F.size(F.filter("failed_channels", lambda x, n=n: x == F.lit(n)))).alias(f"c{n}") for n in CHANNELS],
+        *[F.sum(_mentions(n)).alias(f"c{n}") for n in CHANNELS],
     )
     return agg.select(F.inline(F.array(*[
         F.struct(
@@ -120,6 +120,10 @@ def audit_failed_channels(tests: DataFrame) -> DataFrame:
     ])))
 
 
+def _mentions(n: int) -> Column:
+    return F.size(F.filter("failed_channels", lambda x: x == F.lit(n)))
+
+
 def agreement_findings(tests: DataFrame) -> DataFrame:
     """Coded findings from the agreement rates; no rows without paired tests."""
     r = agreement_rates(tests)

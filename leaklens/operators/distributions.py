@@ -19,7 +19,10 @@ from leaklens.functions.stats import normal_quantile, normal_upper_tail, pearson
 from leaklens.operators.ordered import positioned
 from leaklens.operators.readings import attributed_readings, channel_readings, plausible_expr
 
-_Q3 = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+
+
+def _quartiles():
+    return F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
 
 
 def pass_baseline(tests: DataFrame, min_n: int = 3) -> DataFrame:
@@ -34,9 +37,9 @@ def pass_baseline(tests: DataFrame, min_n: int = 3) -> DataFrame:
     okv = F.when(ok, v)
     agg = r.groupBy("channel").agg(
         F.count(okv).alias("n_ok"), F.avg(okv).alias("mean_ok"), F.stddev_pop(okv).alias("sd_ok"),
-        F.min(okv).alias("min_ok"), F.max(okv).alias("max_ok"), F.percentile(okv, _Q3).alias("q_ok"),
+        F.min(okv).alias("min_ok"), F.max(okv).alias("max_ok"), F.percentile(okv, _quartiles()).alias("q_ok"),
         F.count(v).alias("n_all"), F.avg(v).alias("mean_all"), F.stddev_pop(v).alias("sd_all"),
-        F.min(v).alias("min_all"), F.max(v).alias("max_all"), F.percentile(v, _Q3).alias("q_all"),
+        F.min(v).alias("min_all"), F.max(v).alias("max_all"), F.percentile(v, _quartiles()).alias("q_all"),
         F.count_if(ok).alias("ok_tests"),
         F.count_if(ok & F.coalesce(F.col("is_range"), F.lit(False))).alias("ok_ranges"),
     )

@@ -8,7 +8,9 @@ timestamp across buckets of even size.  Rows are ranked inside their bucket,
 and a small per-bucket summary (one row per group and bucket, broadcast back)
 supplies each bucket's starting offset and the last value of the bucket
 before it, so ``pos`` is the exact 0-based position in the group and
-``prev`` the exact predecessor's value.
+``prev`` the exact predecessor's value.  The ranked rows are checkpointed
+(reliably, to the shared folder) so that the summary and the rows it is
+joined back to always agree on the bucket of every row.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaklens.session import shared_root
+
 
 def default_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -58,6 +62,11 @@ def positioned(
     if value is not None:
         rows = rows.withColumn("_lag", F.lag(value).over(w))
         last_of = [F.max_by(value, "_local").alias("_last")]
+    # The range bounds come from sampling the input, whose row order is not
+    # deterministic after a shuffle; both uses below must see the same bucket
+    # assignment, so the ranked rows are checkpointed to the shared folder.
+    shared_root(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
     summary = rows.groupBy(group, "_bucket").agg(size.alias("_cnt"), *last_of)
     ws = Window.partitionBy(group).orderBy("_bucket")
     summary = summary.select(

@@ -7,19 +7,24 @@ table each test once -- and returns the operator's lazy result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaklens.operators import agreement as ag
 from leaklens.operators import anomalies as an
 from leaklens.operators import bands as bd
 from leaklens.operators import distributions as dist
 from leaklens.operators import ingest as ing
+from leaklens.operators import models as mdl
 from leaklens.operators import notes as nt
+from leaklens.operators import requests as rq
+from leaklens.operators import scoring as sc
 from leaklens.operators import readings as rd
 from leaklens.operators import yields as yl
 from leaklens.session import new_run_path
-from leaklens.plans import jobs
+from leaklens.plans import jobs, reports as rp, training
 from leaklens.sources.export import export_tests
-from leaklens.sources.tables import TESTS, load_cells, load_exports, load_requests, load_tests, read_table
+from leaklens.streaming import scoring as st
+from leaklens.sources.tables import REQUESTS, TESTS, load_cells, load_exports, load_requests, load_tests, read_table, table_path
 
 
 def channel_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,3 +356,142 @@ def anomaly_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.anomaly_report(load_tests(spark, data_dir))
+
+
+# -- pass/fail models --------------------------------------------------------------
+
+def _versions(spark: SparkSession, data_dir: str) -> list[str]:
+    tests = load_tests(spark, data_dir)
+    path = table_path(data_dir, TESTS)
+    found = [training.ensure_trained(spark, tests, path, p) for p in ("base", "large")]
+    return [v for v in found if v is not None]
+
+
+def _saved(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    versions = _versions(spark, data_dir)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*[f"{v}/{table}" for v in versions])
+
+
+_METRICS = "preset string, model string, n_train bigint, n_test bigint, accuracy double, majority double"
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mdl.feature_table(load_tests(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mdl.stratified_split(mdl.feature_table(load_tests(spark, data_dir))) \
+        .select("preset", "test_id", "label", "split")
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mdl.scale_features(mdl.stratified_split(mdl.feature_table(load_tests(spark, data_dir))))
+
+
+def _model_metrics(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    m = _saved(spark, data_dir, "metrics", _METRICS)
+    return m.where(F.col("model") == model).select("preset", "n_train", "n_test", "accuracy", "majority")
+
+
+def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_metrics(spark, data_dir, "forest")
+
+
+def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_metrics(spark, data_dir, "boosted")
+
+
+def train_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_metrics(spark, data_dir, "network")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _saved(spark, data_dir, "importance", "preset string, model string, feature string, importance double")
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _saved(spark, data_dir, "cv", "preset string, model string, k int, mean_accuracy double, sd_accuracy double")
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _saved(spark, data_dir, "leaderboard", "preset string, model string, accuracy double, rank int, "
+                                                   "is_best boolean")
+
+
+def _retrain(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+    tests = load_tests(spark, data_dir)
+    folder = training.model_folder(spark, table_path(data_dir, TESTS))
+    return training.training_report(spark, training.train_preset(tests, preset, folder))
+
+
+def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the base preset, replace its saved models atomically, report the metrics."""
+    return _retrain(spark, data_dir, "base")
+
+
+def model_training_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the large preset, replace its saved models atomically, report the metrics."""
+    return _retrain(spark, data_dir, "large")
+
+
+# -- scoring requests and streams ----------------------------------------------------
+
+def _base_models(spark: SparkSession, data_dir: str) -> str | None:
+    return training.ensure_trained(spark, load_tests(spark, data_dir), table_path(data_dir, TESTS), "base")
+
+
+def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = rq.valid_requests(load_requests(spark, data_dir))
+    return sc.ensemble_predict(requests, _base_models(spark, data_dir))
+
+
+def explain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = rq.valid_requests(load_requests(spark, data_dir)).where(F.coalesce(F.col("explain"), F.lit(False)))
+    return sc.explain_readings(requests, dist.density_band(load_tests(spark, data_dir)))
+
+
+def _scored_stream(spark: SparkSession, data_dir: str) -> str:
+    out = new_run_path(spark, "stream_scoring")
+    bands = jobs._store(dist.density_band(load_tests(spark, data_dir)), out, "density_bands")
+    query = st.score_stream(spark, table_path(data_dir, REQUESTS), _base_models(spark, data_dir), bands, out)
+    query.awaitTermination()
+    return out
+
+
+def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scoring stream over all requests (restart-safe) and return its log."""
+    out = _scored_stream(spark, data_dir)
+    return st.read_log(spark, out).select(*st.LOG_COLUMNS)
+
+
+def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the prediction log into the bounded per-station view and return its final state."""
+    out = _scored_stream(spark, data_dir)
+    query = st.recent_predictions_stream(spark, f"{out}/log", out)
+    query.awaitTermination()
+    return st.latest_snapshots(spark, out)
+
+
+# -- report bundles -------------------------------------------------------------------
+
+def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.channel_report(load_tests(spark, data_dir))
+
+
+def sheet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.sheet_report(load_tests(spark, data_dir))
+
+
+def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.audit_report(load_tests(spark, data_dir))
+
+
+def pattern_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.pattern_discovery(load_tests(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    board = model_leaderboard(spark, data_dir)
+    return rp.quality_report(load_tests(spark, data_dir), board)
