@@ -11,7 +11,7 @@ import pandas as pd
 def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, (np.integer,)):
         return int(v)
