@@ -226,9 +226,9 @@ def outcome_filter(tests: DataFrame, flags: dict[str, bool] | None = None) -> Da
         if not isinstance(value, bool):
             raise TypeError(f"outcome flag {name!r} must be a boolean, got {type(value).__name__}")
     tagged = tests.withColumn("outcome", outcome_expr())
-    if not flags or not any(flags.values()):
-        return tagged
     kept = [name for name in OUTCOMES if flags.get(name, True)]
+    if not flags or not kept:
+        return tagged
     return tagged.where(F.col("outcome").isin(*kept))
 
 

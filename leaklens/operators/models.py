@@ -27,6 +27,8 @@ SCALED = ("s1", "s2", "s3", "s4", "s_night")
 MODELS = ("forest", "boosted", "network")
 NIGHT_SHIFTS = ("GECE", "AKSAM")
 SEED = 42
+# Relative loss improvement below which the perceptron's optimiser stops.
+NETWORK_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -135,14 +137,18 @@ def estimator(model: str, preset: Preset) -> Pipeline:
     """An MLlib pipeline (assembler + classifier) for one model of a preset."""
     if model == "network":
         assemble = VectorAssembler(inputCols=list(SCALED), outputCol="features")
+        # The iteration count is a cap: L-BFGS stops earlier once the loss
+        # improves by less than the tolerance between iterations.
         clf = MultilayerPerceptronClassifier(
             layers=[len(SCALED), *preset.network_layers, 2], maxIter=preset.network_iterations, seed=SEED,
-            labelCol="label_d")
+            tol=NETWORK_TOLERANCE, labelCol="label_d")
     else:
         assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         if model == "forest":
+            # Deep trees: cache node ids and give each pass more memory, so
+            # fewer passes over the data are needed to grow a level.
             clf = RandomForestClassifier(numTrees=preset.forest_trees, maxDepth=preset.forest_depth, seed=SEED,
-                                         labelCol="label_d")
+                                         cacheNodeIds=True, maxMemoryInMB=1024, labelCol="label_d")
         elif model == "boosted":
             clf = GBTClassifier(maxIter=preset.boosted_rounds, stepSize=preset.boosted_rate,
                                 maxDepth=preset.boosted_depth, seed=SEED, labelCol="label_d")
