@@ -50,13 +50,28 @@ def _batch_writer(version: str, bands: DataFrame, out: str):
     return write
 
 
+def file_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
+    """A stream over a Parquet table that is either a folder of files or a single file."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(source)
+    return reader.option("pathGlobFilter", path.getName()).parquet(str(path.getParent()))
+
+
 def score_stream(spark: SparkSession, source: str, version: str, bands: DataFrame, out: str,
                  files_per_trigger: int = 1, dedup_delay: str = "1 day"):
     """Start the scoring stream over the request files in ``source``; returns the query."""
+    # Watermarks need a zone-aware timestamp; the arrival time is only used to
+    # bound the de-duplication state, so its zone-less value is taken as is.
     stream = (
-        spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-        .withWatermark("received_at", dedup_delay)
+        file_stream(spark, source, REQUEST_SCHEMA, files_per_trigger)
+        .withColumn("_arrival", F.col("received_at").cast("timestamp"))
+        .withWatermark("_arrival", dedup_delay)
         .dropDuplicatesWithinWatermark(["request_id"])
+        .drop("_arrival")
     )
     return (
         stream.writeStream.foreachBatch(_batch_writer(version, bands, out))
@@ -105,7 +120,7 @@ def recent_predictions_stream(spark: SparkSession, log_path: str, out: str, reta
                               log_schema: str | None = None):
     """Start the bounded per-station log over the prediction log files; returns the query."""
     schema = log_schema or spark.read.parquet(log_path).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(log_path)
+    stream = file_stream(spark, log_path, schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
