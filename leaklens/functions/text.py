@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Surrounding whitespace, tabs and line breaks included (``trim`` only drops spaces).
@@ -76,35 +76,51 @@ def _millibar_to_bar(x: Column, hi: Column) -> Column:
     return F.when(hi > F.lit(100.0), x / F.lit(1000.0)).otherwise(x)
 
 
-def parse_reading(col: Column) -> Column:
-    """A typed pressure as ``struct(value, lo, hi, is_range)`` in bar.
+def with_parsed_reading(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out`` = ``struct(value, lo, hi, is_range)``: the typed pressure in bar.
 
     Decimal commas become points.  Over-long text (two readings glued
     together) is cut before the first ``0.``, or to 20 characters.  A leading
     ``a-b`` is an interval whose midpoint is the value; values above 100 are
     millibar and divided by 1000.  Anything else gives nulls.
+
+    The rule is evaluated in stages (one projection each) so that every
+    intermediate text is computed once per row.
     """
-    t = F.regexp_replace(strip(col), ",", ".")
-    cut_at = F.instr(t, "0.")
-    shortened = F.when(
-        F.length(t) > 20,
-        F.when(cut_at > 1, F.substring_index(t, "0.", 1)).otherwise(F.substring(t, 1, 20)),
-    ).otherwise(t)
-    is_range = shortened.rlike(_RANGE_PREFIX)
-    r_lo = F.regexp_extract(shortened, _RANGE_PREFIX, 1).try_cast("double")
-    r_hi = F.regexp_extract(shortened, _RANGE_PREFIX, 2).try_cast("double")
-    single = F.when(shortened.rlike(_WHOLE_NUMBER), shortened.try_cast("double"))
-    lo = F.when(is_range, _millibar_to_bar(r_lo, r_hi)).otherwise(_millibar_to_bar(single, single))
-    hi = F.when(is_range, _millibar_to_bar(r_hi, r_hi)).otherwise(_millibar_to_bar(single, single))
-    value = F.when(is_range, (lo + hi) / F.lit(2.0)).otherwise(lo)
+    k = f"_{out}"
+    t = F.regexp_replace(strip(F.col(text)), ",", ".")
+    cut_at = F.instr(F.col(f"{k}_t"), "0.")
+    staged = df.withColumn(f"{k}_t", t).withColumn(
+        f"{k}_s",
+        F.when(F.length(F.col(f"{k}_t")) > 20,
+               F.when(cut_at > 1, F.substring_index(F.col(f"{k}_t"), "0.", 1))
+               .otherwise(F.substring(F.col(f"{k}_t"), 1, 20)))
+        .otherwise(F.col(f"{k}_t")),
+    )
+    sh = F.col(f"{k}_s")
+    staged = staged.withColumns({
+        f"{k}_rng": sh.rlike(_RANGE_PREFIX),
+        f"{k}_a": F.regexp_extract(sh, _RANGE_PREFIX, 1).try_cast("double"),
+        f"{k}_b": F.regexp_extract(sh, _RANGE_PREFIX, 2).try_cast("double"),
+        f"{k}_one": F.when(sh.rlike(_WHOLE_NUMBER), sh.try_cast("double")),
+    })
+    rng, a, b, one = (F.col(f"{k}_{x}") for x in ("rng", "a", "b", "one"))
+    staged = staged.withColumns({
+        f"{k}_lo": F.when(rng, _millibar_to_bar(a, b)).otherwise(_millibar_to_bar(one, one)),
+        f"{k}_hi": F.when(rng, _millibar_to_bar(b, b)).otherwise(_millibar_to_bar(one, one)),
+    })
+    lo, hi = F.col(f"{k}_lo"), F.col(f"{k}_hi")
+    staged = staged.withColumn(f"{k}_v", F.when(rng, (lo + hi) / F.lit(2.0)).otherwise(lo))
+    value = F.col(f"{k}_v")
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     null = F.lit(None).cast("double")
-    return F.struct(
+    staged = staged.withColumn(out, F.struct(
         F.when(finite, value).otherwise(null).alias("value"),
         F.when(finite, lo).otherwise(null).alias("lo"),
         F.when(finite, hi).otherwise(null).alias("hi"),
-        (F.coalesce(is_range, F.lit(False)) & finite).alias("is_range"),
-    )
+        (F.coalesce(rng, F.lit(False)) & finite).alias("is_range"),
+    ))
+    return staged.drop(*[f"{k}_{x}" for x in ("t", "s", "rng", "a", "b", "one", "lo", "hi", "v")])
 
 
 def parse_channel_list(col: Column) -> Column:
@@ -152,6 +168,13 @@ def parse_test_date(col: Column) -> Column:
     return F.coalesce(_stamp(t, _DAY_FIRST, 3, 2, 1), _stamp(t, _ISO, 1, 2, 3))
 
 
+def with_parsed_date(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the parsed test time of column ``text`` (trimmed once per row)."""
+    k = f"_{out}_t"
+    return df.withColumn(k, strip(F.col(text))).withColumn(
+        out, F.coalesce(_stamp(F.col(k), _DAY_FIRST, 3, 2, 1), _stamp(F.col(k), _ISO, 1, 2, 3))).drop(k)
+
+
 def whole_number(col: Column) -> Column:
     """Text read as a whole number (``126`` or ``126.0``), else null."""
     t = strip(col)

@@ -20,10 +20,11 @@ from leaklens.functions.text import (
     is_blank,
     normalise_header,
     parse_channel_list,
-    parse_reading,
     parse_test_date,
     strip,
     whole_number,
+    with_parsed_date,
+    with_parsed_reading,
 )
 
 SHEET_KEY = ["workbook", "sheet"]
@@ -200,10 +201,8 @@ def clean_readings(cells: DataFrame) -> DataFrame:
     """Every reading cell parsed into value, interval and range flag in bar."""
     mapping = header_mapping(cells).where(F.col("field").isin(*[f"p{n}" for n in CHANNELS]))
     d = data_cells(cells).join(mapping.select(*SHEET_KEY, "col_index", "field"), [*SHEET_KEY, "col_index"])
-    parsed = d.select(
-        *SHEET_KEY, "row_index", F.substring("field", 2, 1).cast("int").alias("channel"), "text",
-        parse_reading(F.col("text")).alias("r"),
-    )
+    parsed = with_parsed_reading(d.select(*SHEET_KEY, "row_index", F.substring("field", 2, 1).cast("int")
+                                          .alias("channel"), "text"), "text", "r")
     return parsed.select(*SHEET_KEY, "row_index", "channel", "text", "r.value", "r.lo", "r.hi", "r.is_range")
 
 
@@ -246,23 +245,25 @@ def audit_marker_override(cells: DataFrame) -> DataFrame:
 
 
 def clean_dates(cells: DataFrame) -> DataFrame:
-    rows = stacked_rows(cells)
-    return rows.select(*SHEET_KEY, "row_index", parse_test_date(F.col("tested_at")).alias("tested_at"))
+    rows = with_parsed_date(stacked_rows(cells), "tested_at", "_when")
+    return rows.select(*SHEET_KEY, "row_index", F.col("_when").alias("tested_at"))
 
 
 def workbook_tests(cells: DataFrame) -> DataFrame:
     """The typed test table of all rows in ``cells``, numbered in load order."""
     mapping = header_mapping(cells)
     rows = stacked_rows(cells, mapping).join(_sheet_flags(cells, mapping), SHEET_KEY, "left")
+    rows = with_parsed_date(rows, "tested_at", "_when")
     readings = []
     for n in CHANNELS:
-        r = parse_reading(F.col(f"p{n}"))
+        rows = with_parsed_reading(rows, f"p{n}", f"_r{n}")
+        r = F.col(f"_r{n}")
         readings += [r["value"].alias(f"p{n}"), r["lo"].alias(f"p{n}_lo"), r["hi"].alias(f"p{n}_hi"),
                      r["is_range"].alias(f"p{n}_is_range")]
     typed = rows.select(
         "workbook", "sheet", F.col("sheet_index").cast("int").alias("sheet_index"), "row_index",
         whole_number(F.col("serial_no")).alias("serial_no"),
-        parse_test_date(F.col("tested_at")).alias("tested_at"),
+        F.col("_when").alias("tested_at"),
         "shift", "order_no",
         fold_verdict(F.col("verdict")).alias("verdict"),
         _audit_override(fold_audit_verdict(F.col("audit_verdict"))).alias("audit_verdict"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaklens.functions.text import (
-    fold_audit_verdict, fold_verdict, normalise_header, parse_channel_list, parse_reading, parse_test_date,
+    fold_audit_verdict, fold_verdict, normalise_header, parse_channel_list, parse_test_date, with_parsed_reading,
 )
 
 READINGS = [
@@ -32,7 +32,7 @@ READINGS = [
 
 def test_reading_examples(spark):
     df = spark.createDataFrame([(r[0],) for r in READINGS], "text string")
-    got = {r["text"]: r for r in df.select("text", parse_reading(F.col("text")).alias("r")).select("text", "r.*").collect()}
+    got = {r["text"]: r for r in with_parsed_reading(df, "text", "r").select("text", "r.*").collect()}
     for text, value, lo, hi, is_range in READINGS:
         row = got[text]
         for name, want in (("value", value), ("lo", lo), ("hi", hi)):
