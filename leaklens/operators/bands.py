@@ -19,7 +19,7 @@ from leaklens.operators.agreement import outcome_expr, outcome_filter, verdict_r
 from leaklens.operators.distributions import channel_correlation, channel_drift, density_band, pass_baseline
 from leaklens.operators.ordered import positioned
 from leaklens.operators.readings import channel_readings
-from leaklens.operators.yields import channel_moments
+from leaklens.operators.yields import moments_of
 
 BAND_MAX = 3.0
 CENTER_STEPS = 200
@@ -100,7 +100,7 @@ def _yield_width(j: Column) -> Column:
 def band_success(tests: DataFrame) -> DataFrame:
     """Every candidate band of every channel with its share of passing readings."""
     readings = band_readings(tests)
-    grid = _grid(channel_moments(tests).select("channel", "min", "max", "w0", "cv"), _yield_width)
+    grid = _grid(moments_of(readings).select("channel", "min", "max", "w0", "cv"), _yield_width)
     scored = score_bands(value_counts(readings), grid, ["i", "j"])
     return scored.select("channel", "i", "j", "center", "width", "lo", "hi", "n", "ok", "success")
 
@@ -121,7 +121,7 @@ def _in_band_sd(readings: DataFrame, bands: DataFrame) -> DataFrame:
 def max_yield_band(tests: DataFrame) -> DataFrame:
     """Per channel the candidate with the highest success (ties: more readings, narrower, lower)."""
     readings = band_readings(tests)
-    moments = channel_moments(tests).select("channel", "min", "max", "w0", "cv")
+    moments = moments_of(readings).select("channel", "min", "max", "w0", "cv")
     scored = score_bands(value_counts(readings), _grid(moments, _yield_width), ["i", "j"]).where(F.col("n") >= 1)
     best = _best(scored, F.col("success").desc(), F.col("n").desc(), F.col("width"), F.col("center"))
     sd = _in_band_sd(readings, best)
@@ -187,7 +187,7 @@ def _compatibility(tests: DataFrame, readings: DataFrame, centers: DataFrame) ->
 def audit_compatibility(tests: DataFrame) -> DataFrame:
     """Compatibility of each candidate center with the audit verdicts."""
     readings = band_readings(tests)
-    centers = _centers(channel_moments(tests).select("channel", "min", "max", "w0", "cv"))
+    centers = _centers(moments_of(readings).select("channel", "min", "max", "w0", "cv"))
     return _compatibility(tests, readings, centers).select("channel", "i", "center", "score")
 
 
@@ -207,7 +207,7 @@ def multi_objective_band(tests: DataFrame) -> DataFrame:
     """Per channel the band maximising 0.4 compatibility + 0.35 success + 0.25 narrowness."""
     readings = band_readings(tests)
     counts = value_counts(readings)
-    moments = channel_moments(tests).select("channel", "min", "max", "w0", "cv")
+    moments = moments_of(readings).select("channel", "min", "max", "w0", "cv")
     centers = _centers(moments)
     compat = _compatibility(tests, readings, centers).select("channel", "i", "score")
     u = F.greatest(F.lit(0.05), F.least(F.lit(0.3), F.lit(1.3) * F.col("w0")))
@@ -233,7 +233,7 @@ def robust_band(tests: DataFrame) -> DataFrame:
     """Band from a 10% trimmed mean, half the IQR, winsorised stability and the MAD."""
     readings = band_readings(tests)
     counts = value_counts(readings)
-    moments = channel_moments(tests).select("channel", "n", "cv", "q25", "median", "q75")
+    moments = moments_of(readings).select("channel", "n", "cv", "q25", "median", "q75")
     # exact item positions of each distinct value: [pos, pos + c)
     placed = positioned(counts, "channel", [F.col("value")], weight="c").join(moments.select("channel", "n"), "channel")
     g = F.floor(F.col("n") * F.lit(0.1))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leaklens import CHANNELS
 from leaklens.functions.stats import normal_quantile, normal_upper_tail, pearson, polynomial
+from leaklens.operators.ordered import default_buckets as default_parallelism
 from leaklens.operators.ordered import positioned
 from leaklens.operators.readings import attributed_readings, channel_readings, plausible_expr
 
@@ -141,18 +142,35 @@ _SW_C6 = (-0.4803, -0.082676, 0.0030302)
 _SW_G = (-2.273, 0.459)
 
 
-def normality_test(tests: DataFrame, calibrated_max: int = 5000) -> DataFrame:
+def normality_test(tests: DataFrame, calibrated_max: int = 5000, chunk: int = 1 << 20) -> DataFrame:
     """Shapiro-Wilk W and Royston's p-value for OK readings per channel.
 
-    Each reading gets its exact rank from ``positioned``; the expected normal
-    order statistics and weights are column expressions of (rank, n), so the
-    statistic is two distributed aggregations over the readings.
+    Readings reduce to counts per distinct value; exact rank ranges come
+    from weighted positions over those values.  Each range is cut into
+    pieces of at most ``chunk`` ranks and spread over tasks before the ranks
+    are expanded, so a reading repeated millions of times is not expanded in
+    one task.  The expected normal order statistics and weights are column
+    expressions of (rank, n); the statistic is two distributed aggregations.
     """
-    ok = channel_readings(tests, carry=("test_id", "verdict"), fields=("value",), present_only=True).where(
+    ok = channel_readings(tests, carry=("verdict",), fields=("value",), present_only=True).where(
         F.col("verdict") == "OK"
     )
-    ranked = positioned(ok, "channel", [F.col("value"), F.col("test_id")]).select(
-        "channel", "value", (F.col("pos") + 1).alias("r")
+    counts = ok.groupBy("channel", "value").agg(F.count(F.lit(1)).alias("c"))
+    per_channel = counts.groupBy("channel").agg(
+        F.sum("c").alias("n"),
+        (F.sum(F.col("c") * F.col("value")) / F.sum("c")).alias("mean"),
+        F.min("value").alias("vmin"), F.max("value").alias("vmax"),
+    ).where((F.col("n") >= 4) & (F.col("vmax") > F.col("vmin")))
+    placed = positioned(counts, "channel", [F.col("value")], weight="c")
+    pieces = placed.select(
+        "channel", "value", "pos", "c",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("c") - 1) / F.lit(chunk)))).alias("piece"),
+    ).select(
+        "channel", "value", (F.col("pos") + F.col("piece") * F.lit(chunk)).alias("start"),
+        F.least(F.lit(chunk), F.col("c") - F.col("piece") * F.lit(chunk)).alias("len"),
+    ).repartition(default_parallelism(tests))
+    ranked = pieces.select(
+        "channel", "value", F.explode(F.sequence(F.col("start") + 1, F.col("start") + F.col("len"))).alias("r")
     )
     n_ = F.col("n").cast("double")
     half = F.floor(F.col("n") / 2)
@@ -163,17 +181,16 @@ def normality_test(tests: DataFrame, calibrated_max: int = 5000) -> DataFrame:
     def m_of(idx):
         return normal_quantile((idx.cast("double") - F.lit(0.375)) / (n_ + F.lit(0.25)))
 
-    per_channel = ok.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("var"),
-        F.min("value").alias("vmin"), F.max("value").alias("vmax"),
-    ).where((F.col("n") >= 4) & (F.col("vmax") > F.col("vmin")))
-    # expected normal order statistic of the mirror index, once per row
+    # expected normal order statistic of the mirror index, once per rank
     with_m = (
-        ranked.join(F.broadcast(per_channel.select("channel", "n")), "channel")
+        ranked.join(F.broadcast(per_channel.select("channel", "n", "mean")), "channel")
         .withColumn("j", j)
         .withColumn("m", F.when(F.col("j") > 0, m_of(F.col("j"))))
     )
-    summ = with_m.groupBy("channel").agg(F.sum(F.pow(F.col("m"), 2)).alias("summ2"))
+    summ = with_m.groupBy("channel").agg(
+        F.sum(F.pow(F.col("m"), 2)).alias("summ2"),
+        F.sum(F.pow(F.col("value") - F.col("mean"), 2)).alias("ss"),
+    )
     consts = (
         per_channel.join(summ, "channel")
         .withColumn("m1", m_of(F.lit(1)))
@@ -188,7 +205,7 @@ def normality_test(tests: DataFrame, calibrated_max: int = 5000) -> DataFrame:
         F.col("n") > 5,
         F.sqrt((F.col("summ2") - 2 * m1 * m1 - 2 * m2 * m2) / (F.lit(1.0) - 2 * a1 * a1 - 2 * a2 * a2)),
     ).otherwise(F.sqrt((F.col("summ2") - 2 * m1 * m1) / (F.lit(1.0) - 2 * a1 * a1)))
-    consts = consts.select("channel", "var", "a1", "a2", fac.alias("fac"))
+    consts = consts.select("channel", "ss", "a1", "a2", fac.alias("fac"))
     # ``consts`` has one row per channel.
     weights = with_m.join(F.broadcast(consts), "channel")
     a_j = (
@@ -197,8 +214,8 @@ def normality_test(tests: DataFrame, calibrated_max: int = 5000) -> DataFrame:
         .otherwise(-F.col("m") / F.col("fac"))
     )
     coef = F.when(F.col("j") == 0, F.lit(0.0)).when(F.col("r") <= half, -a_j).otherwise(a_j)
-    w_agg = weights.groupBy("channel", "n", "var").agg(F.sum(coef * F.col("value")).alias("ax"))
-    w = F.least(F.pow(F.col("ax"), 2) / (F.col("var") * n_), F.lit(1.0))
+    w_agg = weights.groupBy("channel", "n", "ss").agg(F.sum(coef * F.col("value")).alias("ax"))
+    w = F.least(F.pow(F.col("ax"), 2) / F.col("ss"), F.lit(1.0))
     out = w_agg.select("channel", "n", w.alias("w"))
     ln_n = F.log(n_)
     y = F.log(F.lit(1.0) - F.col("w"))

@@ -355,7 +355,12 @@ def sheet_comparison(tests: DataFrame) -> DataFrame:
 
 def channel_moments(tests: DataFrame) -> DataFrame:
     """Moments and spread figures per channel that seed the band search."""
-    r = channel_readings(tests, carry=(), fields=("value",), present_only=True)
+    return moments_of(channel_readings(tests, carry=(), fields=("value",), present_only=True))
+
+
+def moments_of(readings: DataFrame) -> DataFrame:
+    """``channel_moments`` over non-null ``(channel, value)`` readings."""
+    r = readings
     agg = r.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
