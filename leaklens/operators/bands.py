@@ -239,7 +239,10 @@ def robust_band(tests: DataFrame) -> DataFrame:
     g = F.floor(F.col("n") * F.lit(0.1))
     g5 = F.floor(F.col("n") * F.lit(0.05))
     kept = F.greatest(F.lit(0), F.least(F.col("pos") + F.col("c"), F.col("n") - g) - F.greatest(F.col("pos"), g))
-    holds = lambda k: (F.col("pos") <= k) & (k < F.col("pos") + F.col("c"))
+
+    def holds(k):
+        return (F.col("pos") <= k) & (k < F.col("pos") + F.col("c"))
+
     trim = placed.groupBy("channel").agg(
         F.sum(F.col("value") * kept).alias("_sum_kept"),
         F.sum(kept).alias("_n_kept"),
