@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Surrounding whitespace, tabs and line breaks included (``trim`` only drops spaces).
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # A number as operators type it: optional sign, digits, optional fraction.
 _NUM = r"[+-]?\d+(?:\.\d+)?"
@@ -47,7 +47,7 @@ def normalise_header(col: Column) -> Column:
     letters = "".join(src for src, _ in HEADER_FOLDS)
     targets = "".join(dst * len(src) for src, dst in HEADER_FOLDS)
     folded = F.translate(strip(col), letters, targets)
-    kept = F.regexp_replace(folded, r"(?U)[^\w\s]", "")
+    kept = F.regexp_replace(folded, r"(?U)[^\p{L}\p{N}_\s]", "")
     return F.regexp_replace(F.lower(kept), " ", "_")
 
 
