@@ -366,7 +366,7 @@ def band_risk_summary(tests: DataFrame, bands: DataFrame | None = None) -> DataF
         for m in METHODS:
             part = select_bands(tests, m)
             bands = part if bands is None else bands.unionByName(part)
-    r2 = verdict_r2(tests).select("r2")
+    r2 = verdict_r2(tests).select("r2").scalar()
     risk_term = (F.lit(0.4) * (F.lit(1.0) - F.col("success")) + F.lit(0.4) * (F.lit(1.0) - F.col("stability"))
                  + F.lit(0.2) / (F.lit(1.0) + F.col("ci_hi") - F.col("ci_lo")))
     agg = bands.groupBy("method").agg(
@@ -375,10 +375,10 @@ def band_risk_summary(tests: DataFrame, bands: DataFrame | None = None) -> DataF
     )
     spark = tests.sparkSession
     spine = spark.createDataFrame([(m,) for m in METHODS], "method string")
-    j = spine.join(agg, "method", "left").join(F.broadcast(r2), how="left")
+    j = spine.join(agg, "method", "left")
     return j.select(
         "method", F.coalesce(F.col("bands"), F.lit(0)).cast("bigint").alias("bands"),
-        "mean_success", "mean_stability", "r2", F.coalesce(F.col("risk"), F.lit(0.5)).alias("risk"),
+        "mean_success", "mean_stability", r2.alias("r2"), F.coalesce(F.col("risk"), F.lit(0.5)).alias("risk"),
     )
 
 

@@ -59,10 +59,10 @@ def upload_summary(cells: DataFrame, folder: str) -> DataFrame:
     tests = ingest_workbooks(cells, folder)
     analyse_stored(tests, folder)
     summary = yl.verdict_summary(tests)
-    picks = _best_worst(yl.channel_yield(tests))
-    return summary.join(F.broadcast(picks), how="left").select(
+    picks = _best_worst(yl.channel_yield(tests)).select(F.struct("best_channel", "worst_channel")).scalar()
+    return summary.select(
         "total", "ok", "nok", "unknown", "sheets", "yield_decided", "yield_all",
-        F.col("best_channel").cast("int"), F.col("worst_channel").cast("int"),
+        picks["best_channel"].cast("int").alias("best_channel"), picks["worst_channel"].cast("int").alias("worst_channel"),
     )
 
 
