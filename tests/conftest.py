@@ -38,3 +38,13 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def base_models(spark, sf0001) -> str:
+    """The base preset fitted once on the smallest tables; returns the saved version."""
+    from leaklens.plans.training import train_preset
+    from leaklens.sources.tables import load_tests
+
+    folder = tempfile.mkdtemp(prefix="leaklens-models-")
+    return train_preset(load_tests(spark, sf0001), "base", folder)

@@ -13,17 +13,10 @@ from pyspark.sql import functions as F
 from leaklens.operators import requests as rq
 from leaklens.operators.distributions import density_band
 from leaklens.operators.scoring import ensemble_predict
-from leaklens.plans.training import train_preset
 from leaklens.sources.tables import load_requests, load_tests
 from leaklens.streaming import scoring as st
 
 
-@pytest.fixture(scope="module")
-def base_models(spark, sf0001):
-    folder = tempfile.mkdtemp(prefix="leaklens-models-")
-    return train_preset(load_tests(spark, sf0001), "base", folder)
-
-
 def _write_parts(pdf: pd.DataFrame, folder: str, parts: int) -> list[str]:
     """Split rows in their given order into ``parts`` files (each written on its own)."""
     paths = []
