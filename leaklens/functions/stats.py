@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -81,6 +81,24 @@ def normal_upper_tail(z: Column) -> Column:
     return F.lit(0.5) * erfc_x
 
 
+def with_upper_tail(df: DataFrame, z: str, out: str) -> DataFrame:
+    """Add ``out`` = P(Z > z) for column ``z``, computing each intermediate once per row."""
+    ax = f"_{out}_ax"
+    t = f"_{out}_t"
+    staged = df.withColumn(ax, F.abs(F.col(z)) / F.lit(math.sqrt(2.0))).withColumn(
+        t, F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * F.col(ax)))
+    a, tt = F.col(ax), F.col(t)
+    poly = (
+        -a * a - 1.26551223
+        + tt * (1.00002368 + tt * (0.37409196 + tt * (0.09678418 + tt * (-0.18628806 + tt * (0.27886807
+        + tt * (-1.13520398 + tt * (1.48851587 + tt * (-0.82215223 + tt * 0.17087277))))))))
+    )
+    staged = staged.withColumn(f"_{out}_e", tt * F.exp(poly))
+    e = F.col(f"_{out}_e")
+    return staged.withColumn(out, F.lit(0.5) * F.when(F.col(z) >= 0, e).otherwise(F.lit(2.0) - e)) \
+        .drop(ax, t, f"_{out}_e")
+
+
 def polynomial(coeffs: tuple[float, ...], x: Column) -> Column:
     """c0 + c1 x + c2 x^2 + ... by Horner's rule."""
     acc = F.lit(coeffs[-1])

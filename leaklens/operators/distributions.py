@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaklens import CHANNELS
-from leaklens.functions.stats import normal_quantile, normal_upper_tail, pearson, polynomial
+from leaklens.functions.stats import normal_quantile, pearson, polynomial, with_upper_tail
 from leaklens.operators.ordered import default_buckets as default_parallelism
 from leaklens.operators.ordered import positioned
 from leaklens.operators.readings import attributed_readings, channel_readings, plausible_expr
@@ -218,15 +218,17 @@ def normality_test(tests: DataFrame, calibrated_max: int = 5000, chunk: int = 1
     w = F.least(F.pow(F.col("ax"), 2) / F.col("ss"), F.lit(1.0))
     out = w_agg.select("channel", "n", w.alias("w"))
     ln_n = F.log(n_)
-    y = F.log(F.lit(1.0) - F.col("w"))
-    gamma = polynomial(_SW_G, n_)
     small = F.col("n") <= 11
-    mu = F.when(small, polynomial(_SW_C3, n_)).otherwise(polynomial(_SW_C5, ln_n))
-    sigma = F.when(small, F.exp(polynomial(_SW_C4, n_))).otherwise(F.exp(polynomial(_SW_C6, ln_n)))
-    y2 = F.when(small, -F.log(gamma - y)).otherwise(y)
-    p = F.when(F.col("w") >= 1.0, F.lit(1.0)).when(small & (y >= gamma), F.lit(1e-99)) \
-        .otherwise(normal_upper_tail((y2 - mu) / sigma))
-    return out.select(
+    staged = out.withColumn("_y", F.log(F.lit(1.0) - F.col("w"))).withColumn("_gamma", polynomial(_SW_G, n_))
+    staged = staged.withColumns({
+        "_mu": F.when(small, polynomial(_SW_C3, n_)).otherwise(polynomial(_SW_C5, ln_n)),
+        "_sigma": F.when(small, F.exp(polynomial(_SW_C4, n_))).otherwise(F.exp(polynomial(_SW_C6, ln_n))),
+        "_y2": F.when(small, -F.log(F.col("_gamma") - F.col("_y"))).otherwise(F.col("_y")),
+    }).withColumn("_z", (F.col("_y2") - F.col("_mu")) / F.col("_sigma"))
+    staged = with_upper_tail(staged, "_z", "_tail")
+    p = F.when(F.col("w") >= 1.0, F.lit(1.0)).when(small & (F.col("_y") >= F.col("_gamma")), F.lit(1e-99)) \
+        .otherwise(F.col("_tail"))
+    return staged.select(
         F.col("channel").cast("int"), F.col("n").cast("bigint"), "w", p.alias("p"),
         (p > 0.05).alias("is_normal"), (F.col("n") > calibrated_max).alias("large_n"),
     )
