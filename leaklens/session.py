@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,14 +14,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage, save models or keep stream checkpoints write below it,
-    so that every executor (and a restarted driver) sees the same files.  The
-    setting is read from the session; when it is unset (a local run) a folder
-    under the system temporary area is chosen once and stored in the session.
+    so that every executor (and a restarted driver) sees the same files.  There is
+    no fallback: a folder that only one machine sees would lose data on a cluster.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), "leaklens-" + uuid.uuid4().hex[:12])
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise ValueError(
+            f"{CHECKPOINT_CONF} is not set: start the session with it naming a folder that the driver and all "
+            "executors share (leaklens.session.local_session sets one for a single machine)"
+        )
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -36,9 +37,14 @@ def new_run_path(spark: SparkSession, name: str) -> str:
     return shared_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "leaklens") -> SparkSession:
+def local_session(
+    cores: str = "*", shuffle_partitions: int = 8, app: str = "leaklens", storage: str | None = None
+) -> SparkSession:
     """A single-machine session with the settings the analytics assume.
 
+    ``storage`` is the folder for stored tables, models and checkpoints; without
+    it a new temporary folder is made (on one machine every task sees it).
+
     ANSI mode stays on; the session time zone is pinned to UTC because all
     test times are zone-less; AQE is on so that small shuffles coalesce and
     skewed joins split at run time.
@@ -54,5 +60,6 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "lea
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config(CHECKPOINT_CONF, storage or tempfile.mkdtemp(prefix="leaklens-"))
         .getOrCreate()
     )

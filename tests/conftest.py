@@ -17,8 +17,6 @@ from leaklens.session import local_session
 def spark():
     session = local_session(shuffle_partitions=8, app="leaklens-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="leaklens-tests-"))
     yield session
 
 
