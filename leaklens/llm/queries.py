@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaklens.llm.credentials import credential_spans, span_text
 from leaklens.llm.exact_copies import exact_copies, one_spaced
 from leaklens.llm.mixing import mixture
+from leaklens.llm.packing import cut_pieces, pack
+from leaklens.llm.token_files import read_token_files, write_token_files
+from leaklens.llm.tokens import tokenizer_file
+from leaklens.session import new_run_path
 from leaklens.sources.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
+
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts per strong kind, their digest, and all spans."""
@@ -40,3 +48,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"), "copies"
     )
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and checksum in the tokenised file set."""
+    path = new_run_path(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file(TOKENIZER), end_id=2)
+    return read_token_files(spark, path, lambda ids: (zlib.crc32(ids),), "ids_crc32 bigint")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2,048 tokens."""
+    return pack(cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), end_id=0))
