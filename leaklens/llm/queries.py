@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from leaklens.llm.credentials import credential_spans, span_text
 from leaklens.llm.exact_copies import exact_copies, one_spaced
+from leaklens.llm.language import identify_languages, learn_languages
 from leaklens.llm.mixing import mixture
+from leaklens.llm.neighbours import nearest
 from leaklens.llm.packing import cut_pieces, pack
 from leaklens.llm.token_files import read_token_files, write_token_files
 from leaklens.llm.tokens import tokenizer_file
@@ -60,3 +62,18 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
     return pack(cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER), end_id=0))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out of the fit to measure it."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = learn_languages(docs.where("not held_out"))
+    found = identify_languages(docs, model)
+    return found.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2).select(
+        "doc_id", "held_out", "lang_pred", "score"
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    return nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
