@@ -13,6 +13,7 @@ from leaklens.llm.language import identify_languages, learn_languages
 from leaklens.llm.mixing import mixture
 from leaklens.llm.neighbours import nearest
 from leaklens.llm.packing import cut_pieces, pack
+from leaklens.llm.repeated_lines import without_repeated_lines
 from leaklens.llm.token_files import read_token_files, write_token_files
 from leaklens.llm.tokens import tokenizer_file
 from leaklens.session import new_run_path
@@ -77,3 +78,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector."""
     return nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, give or take one word."""
+    return without_repeated_lines(read_table(spark, data_dir, "documents"))
