@@ -41,3 +41,13 @@ def with_group(rows: DataFrame, by: list[str], row_key: str, *totals: Column) ->
 def only_in(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """The rows whose ``on`` columns occur in ``keys`` (a stored table), which goes to every executor if it is small."""
     return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, "left_semi")
+
+
+def look_up(rows: DataFrame, key: str, table: DataFrame, row_key: str) -> DataFrame:
+    """Left-join ``table`` (one row per ``key``) to rows that may share a key in any number.
+
+    A table row is copied only to the up to ``SALTS`` places where rows with its key are.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_key), F.lit(SALTS)).cast("int"))
+    places = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(places, [key, "_salt"], "left").drop("_salt")

@@ -14,6 +14,7 @@ from leaklens.llm.mixing import mixture
 from leaklens.llm.neighbours import nearest
 from leaklens.llm.packing import cut_pieces, pack
 from leaklens.llm.repeated_lines import without_repeated_lines
+from leaklens.llm.similar_texts import similar_texts
 from leaklens.llm.token_files import read_token_files, write_token_files
 from leaklens.llm.tokens import tokenizer_file
 from leaklens.session import new_run_path
@@ -83,3 +84,8 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, give or take one word."""
     return without_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return similar_texts(read_table(spark, data_dir, "documents"), words=4, percent=85)
