@@ -43,6 +43,11 @@ def only_in(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, "left_semi")
 
 
+def not_in(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The rows whose ``on`` columns don't occur in ``keys`` (a stored table); see ``only_in``."""
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, "left_anti")
+
+
 def look_up(rows: DataFrame, key: str, table: DataFrame, row_key: str) -> DataFrame:
     """Left-join ``table`` (one row per ``key``) to rows that may share a key in any number.
 

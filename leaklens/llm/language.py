@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaklens.llm.arrow_text import text_slices
@@ -151,23 +151,26 @@ def learn_languages(labelled: DataFrame, texts: int = 80, characters: int = 500,
     return LanguageModel(samples) if samples else None
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``lang_pred`` and ``score`` for every row, from its whole text alone.
+def identify_languages(docs: DataFrame, model: LanguageModel | None, carry: Column, text: str = "text") -> DataFrame:
+    """``carried``, ``lang_pred`` and ``score`` for every row, from its whole text alone.
+
+    ``carry`` is an expression over the columns of ``docs`` that comes along, such as a
+    key or ``F.struct("*")``.
 
     ``score`` is the share of bits that the best language saves against the second
     best, 0 to 1.  A null text, one without letters, and any text when nothing was
     learned are ``und`` with score 0; ties go to the first language by name.
     """
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(carry.alias("carried"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     if model is None:
-        return rows.select(F.col("id").alias(key), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select("carried", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", 4 << 20):
                 names, score = shared.value.identify(part.column("text"))
-                yield pa.record_batch([part.column("id"), pa.array(names, pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
+                yield pa.record_batch([part.column("carried"), pa.array(names, pa.string()), pa.array(score)], ["carried", "lang_pred", "score"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(identified, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", key)
+    schema = rows.select("carried").schema.add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(identified, schema)

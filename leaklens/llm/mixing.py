@@ -135,3 +135,19 @@ def mixture(
     rounds = F.sequence(F.lit(0).cast("long"), F.lit(int(most)).cast("long"))
     copies = F.filter(F.transform(rounds, copy), lambda c: c["words"] > 0)
     return at.select(F.col("id").alias(key), "size", "source_size", "target", copies.alias("copies"))
+
+
+def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``mixture`` takes it (see there for ``options``).
+
+    A document taken in part keeps its first words.  Rows without a key are left out,
+    and of rows that repeat a key and a size all are taken alike.
+    """
+    plan = mixture(docs, key=key, text=text, **options).where(F.size("copies") > 0)
+    plan = plan.select(F.col(key).alias("_key"), F.col("size").alias("_size"), "copies").dropDuplicates(["_key", "_size"])
+    rows = docs.select(F.struct("*").alias("row"), F.regexp_count(F.col(text), F.lit(WORD)).cast("long").alias("words"))
+    taken = rows.join(plan, (F.col(f"row.{key}") == F.col("_key")) & (F.col("words") == F.col("_size")))
+    taken = taken.select("row", "words", F.explode("copies").alias("copy"))
+    part = F.array_join(F.slice(F.split(F.trim(f"row.{text}"), r"[\x20\x09-\x0D]+"), 1, F.col("copy.words").cast("int")), " ")
+    body = F.when(F.col("copy.words") < F.col("words"), part).otherwise(F.col(f"row.{text}"))
+    return taken.select(F.col("row").withField(text, body).alias("row")).select("row.*")

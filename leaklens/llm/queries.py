@@ -70,10 +70,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; a quarter of the documents is held out of the fit to measure it."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model = learn_languages(docs.where("not held_out"))
-    found = identify_languages(docs, model)
-    return found.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2).select(
-        "doc_id", "held_out", "lang_pred", "score"
-    )
+    return identify_languages(docs, model, F.struct("doc_id", "held_out")).select("carried.*", "lang_pred", "score")
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from leaklens.llm.language import LanguageModel, identify_languages, learn_languages, suffix_automaton
 from leaklens.llm.queries import document_languages
@@ -53,11 +54,11 @@ def test_odd_texts():
 
 def test_tables_with_nulls_and_without_rows(make_docs):
     docs = make_docs([None, "", "the old house", "the old house"], langs=["en", None, "en", None])
-    got = identify_languages(docs, learn_languages(docs)).collect()
-    assert sorted((r.doc_id, r.lang_pred) for r in got) == [(0, "und"), (1, "und"), (2, "en"), (3, "en")]
+    got = identify_languages(docs, learn_languages(docs), F.col("doc_id")).collect()
+    assert sorted((r.carried, r.lang_pred) for r in got) == [(0, "und"), (1, "und"), (2, "en"), (3, "en")]
     assert learn_languages(make_docs([])) is None
-    assert identify_languages(make_docs(["a"]), None).first().lang_pred == "und"
-    assert identify_languages(make_docs([]), None).count() == 0
+    assert identify_languages(make_docs(["a"]), None, F.lit(1)).first().lang_pred == "und"
+    assert identify_languages(make_docs([]), LanguageModel(SAMPLES), F.struct("*")).count() == 0
 
 
 def test_held_out_accuracy(spark, data_root):
