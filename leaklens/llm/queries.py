@@ -14,6 +14,7 @@ from leaklens.llm.mixing import mixture
 from leaklens.llm.neighbours import nearest
 from leaklens.llm.packing import cut_pieces, pack
 from leaklens.llm.repeated_lines import without_repeated_lines
+from leaklens.llm.repeated_passages import without_repeated_passages
 from leaklens.llm.similar_texts import similar_texts
 from leaklens.llm.token_files import read_token_files, write_token_files
 from leaklens.llm.tokens import tokenizer_file
@@ -86,3 +87,9 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return similar_texts(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def distinct_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the passages of earlier documents, with a digest of it."""
+    left = without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
