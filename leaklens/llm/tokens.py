@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from leaklens.llm.arrow_text import gather, list_parts, text_slices
 
 #: Words of these letters are one token group each, whatever stands beside them.
 PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 2_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -114,9 +115,15 @@ class WordEncoder:
         return np.diff(before[offsets]), gather(flat, starts[code], sizes[code])
 
 
+@lru_cache(1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(definition)
+
+
 def encoded(batches: Iterator[pa.RecordBatch], text: str, definition: str, end_id: int) -> Iterator[tuple]:
     """(rows, ends, ids) per slice of the batches: text ``i`` holds ``ids[ends[i - 1]:ends[i]]``, closed by ``end_id``."""
-    encoder = WordEncoder(definition)
+    encoder = word_encoder(definition)
     for batch in batches:
         for rows in text_slices(batch, text):
             sizes, ids = encoder.encode(rows.column(text))
