@@ -137,8 +137,11 @@ def parse_channel_list(col: Column) -> Column:
     return F.filter(as_int, lambda x: x.isNotNull())
 
 
-_DAY_FIRST = r"^(\d{1,2})[./](\d{1,2})[./](\d{4})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}(?:\.\d+)?))?)?$"
+_TIME = r"(\d{2}):(\d{2})(?::(\d{2}))?"
+# Dots with one or two digits, slashes with two.
+_DOTTED = rf"^(\d{{1,2}})\.(\d{{1,2}})\.(\d{{4}})(?: {_TIME})?$"
+_SLASHED = rf"^(\d{{2}})/(\d{{2}})/(\d{{4}})(?: {_TIME})?$"
+_ISO = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})(?:[ T]{_TIME})?$"
 
 
 def _stamp(t: Column, pattern: str, y: int, m: int, d: int) -> Column:
@@ -162,17 +165,20 @@ def _stamp(t: Column, pattern: str, y: int, m: int, d: int) -> Column:
     )
 
 
+def _any_stamp(t: Column) -> Column:
+    return F.coalesce(_stamp(t, _DOTTED, 3, 2, 1), _stamp(t, _SLASHED, 3, 2, 1), _stamp(t, _ISO, 1, 2, 3))
+
+
 def parse_test_date(col: Column) -> Column:
     """Zone-less test time from day-first or ISO text; impossible dates give null."""
-    t = strip(col)
-    return F.coalesce(_stamp(t, _DAY_FIRST, 3, 2, 1), _stamp(t, _ISO, 1, 2, 3))
+    return _any_stamp(strip(col))
 
 
 def with_parsed_date(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the parsed test time of column ``text`` (trimmed once per row)."""
     k = f"_{out}_t"
     return df.withColumn(k, strip(F.col(text))).withColumn(
-        out, F.coalesce(_stamp(F.col(k), _DAY_FIRST, 3, 2, 1), _stamp(F.col(k), _ISO, 1, 2, 3))).drop(k)
+        out, _any_stamp(F.col(k))).drop(k)
 
 
 def whole_number(col: Column) -> Column:

@@ -288,7 +288,8 @@ def adaptive_band(tests: DataFrame, recent_share: float = 0.3) -> DataFrame:
     width = F.when(F.col("r_sd").isNull(), F.lit(0.05)).otherwise(clamp(F.lit(1.5) * F.col("r_sd"), 0.05, 0.25))
     chosen = s.select(
         F.col("channel").cast("int"), center.alias("center"), width.alias("raw_width"),
-        (F.lit(1.0) / (F.lit(1.0) + F.col("s") / F.col("m"))).alias("stability"), "s",
+        # A mean of 0 leaves no relative spread: the limit of the quotient is 0.
+        F.when(F.col("m") == 0, 0.0).otherwise(F.lit(1.0) / (F.lit(1.0) + F.col("s") / F.nullif("m", F.lit(0.0)))).alias("stability"), "s",
     )
     out = _recentred(counts, chosen)
     return out.select(

@@ -29,7 +29,9 @@ def ensemble_predict(requests: DataFrame, version: str, keep: tuple[str, ...] =
     """
     spark = requests.sparkSession
     scaler = spark.read.parquet(f"{version}/scaler")
-    frame = ml.apply_scaling(request_features(requests), scaler)
+    # The models read nulls as 0; what is kept of a request stays as it came.
+    kept = requests.withColumn("_kept", F.struct(*keep))
+    frame = ml.apply_scaling(request_features(kept), scaler)
     for model in ml.MODELS:
         fitted = PipelineModel.load(f"{version}/{model}")
         frame = fitted.transform(frame)
@@ -40,7 +42,7 @@ def ensemble_predict(requests: DataFrame, version: str, keep: tuple[str, ...] =
     n = len(ml.MODELS)
     votes = sum((F.col(f"{m}_label") == "OK").cast("int") for m in ml.MODELS)
     return frame.select(
-        *keep,
+        "_kept.*",
         *[F.col(f"{m}_label") for m in ml.MODELS],
         *[F.col(f"{m}_prob") for m in ml.MODELS],
         votes.cast("int").alias("votes_ok"), F.lit(n).alias("n_models"),

@@ -360,21 +360,14 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- pass/fail models --------------------------------------------------------------
 
-def _versions(spark: SparkSession, data_dir: str) -> list[str]:
-    tests = load_tests(spark, data_dir)
-    path = table_path(data_dir, TESTS)
-    found = [training.ensure_trained(spark, tests, path, p) for p in ("base", "large")]
-    return [v for v in found if v is not None]
-
+PRESETS = ("base", "large")
 
-def _saved(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    versions = _versions(spark, data_dir)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*[f"{v}/{table}" for v in versions])
 
-
-_METRICS = "preset string, model string, n_train bigint, n_test bigint, accuracy double, majority double"
+def _saved(spark: SparkSession, data_dir: str, table: str, models: tuple[str, ...], schema: str) -> DataFrame:
+    """A table saved with the given models of both presets; only models that are missing are fitted."""
+    tests, path = load_tests(spark, data_dir), table_path(data_dir, TESTS)
+    found = [f"{m}/{table}" for p in PRESETS for m in training.ensure_models(tests, path, p, models)]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,8 +384,8 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_metrics(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    m = _saved(spark, data_dir, "metrics", _METRICS)
-    return m.where(F.col("model") == model).select("preset", "n_train", "n_test", "accuracy", "majority")
+    metrics = _saved(spark, data_dir, "metrics", (model,), training.METRICS)
+    return metrics.select("preset", "n_train", "n_test", "accuracy", "majority")
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,16 +401,21 @@ def train_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _saved(spark, data_dir, "importance", "preset string, model string, feature string, importance double")
+    return _saved(spark, data_dir, "importance", ("forest", "boosted"), training.IMPORTANCE)
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _saved(spark, data_dir, "cv", "preset string, model string, k int, mean_accuracy double, sd_accuracy double")
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.leaderboard(_saved(spark, data_dir, "metrics", mdl.MODELS, training.METRICS))
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _saved(spark, data_dir, "leaderboard", "preset string, model string, accuracy double, rank int, "
-                                                   "is_best boolean")
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold accuracies: the large preset's models always, the base preset's forest if it leads."""
+    tests, path = load_tests(spark, data_dir), table_path(data_dir, TESTS)
+    base = [f"{m}/metrics" for m in training.ensure_models(tests, path, "base", mdl.MODELS)]
+    rows = training.cross_validation(tests, "large", None)
+    if base:
+        rows += training.cross_validation(tests, "base", training.leaderboard(spark.read.parquet(*base)))
+    return spark.createDataFrame(rows, training.CV)
 
 
 def _retrain(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:

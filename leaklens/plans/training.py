@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,84 +20,151 @@ from pyspark import StorageLevel
 
 from leaklens.operators import models as ml
 from leaklens.session import shared_path
-from leaklens.sources.store import POINTER, _read_text, _write_text
+from leaklens.sources.store import POINTER, _read_text, _write_text, current_path
+
+#: Labelled rows that a model is fitted on, about; more are sampled by a hash.
+FIT_ROWS = 5_000
 
 
 def data_key(spark: SparkSession, tests_path: str) -> str:
-    """A key for the stored test table: its path, size and modification time."""
+    """A key for the stored test table: its path and the name, size and time of every file."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(tests_path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(p)
-    status = fs.getFileStatus(p)
-    text = f"{tests_path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}"
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join([tests_path, *sorted(found)]).encode()).hexdigest()[:16]
 
 
 def model_folder(spark: SparkSession, tests_path: str) -> str:
     return shared_path(spark, "models", data_key(spark, tests_path))
 
 
+METRICS = "preset string, model string, n_train bigint, n_test bigint, accuracy double, majority double"
+IMPORTANCE = "preset string, model string, feature string, importance double"
+CV = "preset string, model string, k int, mean_accuracy double, sd_accuracy double"
+
+
+@dataclass
+class TrainingRows:
+    """Scaled train and test rows of a preset, persisted, and how many there are to train on."""
+
+    preset: ml.Preset
+    scaler: DataFrame
+    fit: DataFrame
+    test: DataFrame
+    n_train: int
+
+
+def training_rows(tests: DataFrame, preset_name: str, fit_rows: int = FIT_ROWS) -> TrainingRows | None:
+    """Split and scale a preset's features; None when it refuses to split (too few rows or one label).
+
+    Models are fitted on about ``fit_rows`` train rows, chosen by a seeded hash of
+    ``test_id``: five features need no more, and fitting takes hundreds of passes.
+    All test rows count for the accuracy.
+    """
+    preset = ml.PRESETS[preset_name]
+    split = ml.stratified_split(ml.feature_table(tests, (preset_name,))).persist(StorageLevel.MEMORY_AND_DISK)
+    n_train = split.where(F.col("split") == "train").count()
+    if not n_train:
+        split.unpersist()
+        return None
+    scaler = ml.scaling_statistics(split)
+    rows = ml.with_label(ml.apply_scaling(split, scaler))
+    chosen = F.pmod(F.xxhash64(F.lit(ml.SEED), F.lit(2), F.col("test_id")), F.lit(1 << 20)) < F.lit(float(fit_rows) / n_train * (1 << 20))
+    # The bounded sample fits one task, which spares hundreds of small shuffles.
+    fit = rows.where((F.col("split") == "train") & chosen).coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+    test = rows.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    return TrainingRows(preset, scaler, fit, test, n_train)
+
+
+def fit_model(rows: TrainingRows, model: str, target: str) -> tuple[tuple, list[tuple]]:
+    """Fit one model, save it at ``target`` and return its metrics and feature importances."""
+    fitted = ml.estimator(model, rows.preset).fit(rows.fit)
+    fitted.write().save(target)
+    acc = ml.accuracy_of(fitted.transform(rows.test)).first()
+    imp = []
+    if model in ("forest", "boosted"):
+        weights = fitted.stages[-1].featureImportances.toArray().tolist()
+        imp = [(rows.preset.name, model, f, float(v)) for f, v in zip(ml.FEATURES, weights)]
+    return (rows.preset.name, model, rows.n_train, acc["n"], acc["accuracy"], acc["majority"]), imp
+
+
 def train_preset(tests: DataFrame, preset_name: str, folder: str) -> str | None:
     """Fit the three models of a preset and save everything; returns the version path.
 
-    Returns None when the preset refuses to split (too few rows or one label).
+    Returns None when the preset refuses to split.
     """
     spark = tests.sparkSession
-    preset = ml.PRESETS[preset_name]
-    features = ml.feature_table(tests, (preset_name,))
-    split = ml.stratified_split(features).persist(StorageLevel.MEMORY_AND_DISK)
-    if split.isEmpty():
-        split.unpersist()
+    rows = training_rows(tests, preset_name)
+    if rows is None:
         return None
-    stats = ml.scaling_statistics(split)
-    rows = ml.with_label(ml.apply_scaling(split, stats)).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
     version = f"{folder.rstrip('/')}/{preset_name}/v-{uuid.uuid4().hex[:16]}"
-    stats.write.parquet(f"{version}/scaler")
-    n_train = train.count()
-
-    def fit_one(model: str):
-        fitted = ml.estimator(model, preset).fit(train)
-        fitted.write().save(f"{version}/{model}")
-        acc = ml.accuracy_of(fitted.transform(test)).first()
-        imp = []
-        if model in ("forest", "boosted"):
-            weights = fitted.stages[-1].featureImportances.toArray().tolist()
-            imp = [(preset_name, model, f, float(v)) for f, v in zip(ml.FEATURES, weights)]
-        return (preset_name, model, n_train, acc["n"], acc["accuracy"], acc["majority"]), imp
-
+    rows.scaler.write.parquet(f"{version}/scaler")
     # The fits are independent Spark jobs; running them from separate driver
     # threads lets the scheduler interleave their many small iterations.
     with ThreadPoolExecutor(max_workers=len(ml.MODELS)) as pool:
-        fitted = list(pool.map(fit_one, ml.MODELS))
-    metrics = [m for m, _ in fitted]
-    importances = [row for _, imp in fitted for row in imp]
-    metrics_df = spark.createDataFrame(
-        metrics, "preset string, model string, n_train bigint, n_test bigint, accuracy double, majority double")
-    metrics_df.write.parquet(f"{version}/metrics")
-    spark.createDataFrame(importances, "preset string, model string, feature string, importance double") \
-        .write.parquet(f"{version}/importance")
-    board = leaderboard(metrics_df)
+        fitted = list(pool.map(lambda m: fit_model(rows, m, f"{version}/{m}"), ml.MODELS))
+    metrics = spark.createDataFrame([m for m, _ in fitted], METRICS)
+    metrics.write.parquet(f"{version}/metrics")
+    spark.createDataFrame([row for _, imp in fitted for row in imp], IMPORTANCE).write.parquet(f"{version}/importance")
+    board = leaderboard(metrics)
     board.write.parquet(f"{version}/leaderboard")
-    best = board.where("is_best").select("model").first()["model"]
-    cv_models = [m for m in preset.cv_models if preset_name != "base" or m == best]
-    cv_rows = cross_validate_models(train, preset, cv_models)
-    spark.createDataFrame(cv_rows, "preset string, model string, k int, mean_accuracy double, sd_accuracy double") \
-        .write.parquet(f"{version}/cv")
-    rows.unpersist()
-    split.unpersist()
+    cv_rows = cross_validate_models(rows.fit, rows.preset, checked_models(rows.preset, board))
+    spark.createDataFrame(cv_rows, CV).write.parquet(f"{version}/cv")
     _write_text(spark, f"{folder.rstrip('/')}/{preset_name}/{POINTER}", version.rsplit("/", 1)[1])
     return version
 
 
+def checked_models(preset: ml.Preset, board: DataFrame) -> list[str]:
+    """The models to cross-validate: all of the large preset, the forest of the base preset if it leads."""
+    if preset.name != "base":
+        return list(preset.cv_models)
+    best = board.where((F.col("preset") == preset.name) & F.col("is_best")).first()["model"]
+    return [m for m in preset.cv_models if m == best]
+
+
+def ensure_models(tests: DataFrame, tests_path: str, preset_name: str, models: tuple[str, ...]) -> list[str]:
+    """The folders of the given models, each fitted and saved on its own when missing.
+
+    A folder holds the fitted model, its ``metrics`` and its ``importance``.  The list
+    is empty when the preset refuses to split.
+    """
+    spark = tests.sparkSession
+    roots = {m: f"{model_folder(spark, tests_path)}/single/{preset_name}-{m}" for m in models}
+    missing = [m for m in models if current_path(spark, roots[m]) is None]
+    rows = training_rows(tests, preset_name) if missing else None
+    if missing and rows is None:
+        return []
+
+    def make(model: str) -> None:
+        version = f"v-{uuid.uuid4().hex[:16]}"
+        target = f"{roots[model]}/{version}"
+        metrics, importance = fit_model(rows, model, f"{target}/model")
+        spark.createDataFrame([metrics], METRICS).write.parquet(f"{target}/metrics")
+        spark.createDataFrame(importance, IMPORTANCE).write.parquet(f"{target}/importance")
+        _write_text(spark, f"{roots[model]}/{POINTER}", version)
+
+    if missing:
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            list(pool.map(make, missing))
+    return [current_path(spark, roots[m]) for m in models]
+
+
+def cross_validation(tests: DataFrame, preset_name: str, board: DataFrame) -> list[tuple]:
+    """Cross-validate the preset's models for which it is asked, given the leaderboard."""
+    rows = training_rows(tests, preset_name)
+    return [] if rows is None else cross_validate_models(rows.fit, rows.preset, checked_models(rows.preset, board))
+
+
 def cross_validate_models(train: DataFrame, preset: ml.Preset, models: list[str]) -> list[tuple]:
-    """Stratified k-fold accuracy of each model on the training rows (population sd over folds)."""
+    """Stratified k-fold accuracy of each model on the given rows (population sd over folds)."""
     if not models:
         return []
     k = preset.cv_folds
-    folded = ml.fold_assignment(train.drop("split"), k).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = ml.fold_assignment(train.drop("split"), k).coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
     tasks = [(m, fold) for m in models for fold in range(k)]
 
     def run(task):

@@ -23,12 +23,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    """Replace a small file in one step: a stop at any point leaves the old or the new text."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs, new = _fs(spark, f"{path}.{uuid.uuid4().hex[:8]}")
+    out = fs.create(new, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(fs.makeQualified(new), target, how)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -49,7 +56,8 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", partition
     """Write ``df`` as a new version of the table and make it current; returns its path."""
     root = table_dir.rstrip("/")
     version = f"v-{uuid.uuid4().hex[:16]}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    # Only the JSON writer knows the option: its records keep their null fields.
+    writer = df.write.mode("errorifexists").format(fmt).option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(f"{root}/{version}")

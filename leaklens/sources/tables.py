@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TESTS = "leak_tests"
+#: Columns of the test table that analyses select tests by.
+FILTERED = ("sheet", "verdict", "audit_verdict")
 CELLS = "sheet_cells"
 EXPORTS = "record_exports"
 REQUESTS = "score_requests"
@@ -28,12 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_tests(raw: DataFrame) -> DataFrame:
     """One row per ``test_id``.
 
-    Copies of a test are identical, so any survivor is right.  The plan is a
-    hash aggregate on ``test_id`` with a map-side partial step: copies that
-    share a file collapse before the shuffle, and only the columns a query
-    reads survive column pruning.
+    Copies of a test are identical, so any survivor is right, and further key
+    columns change nothing.  The columns that questions filter on are keys here
+    because a filter on a key moves below the aggregate into the scan: a question
+    about failed tests then reads, sorts and shuffles failed tests only.
     """
-    return raw.dropDuplicates(["test_id"])
+    return raw.dropDuplicates(["test_id", *FILTERED])
 
 
 def load_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The live scoring stream and the per-station log of recent predictions.
 
 ``score_stream`` reads requests as a stream with a fixed schema, drops
-replayed copies by ``request_id`` (state bounded by a watermark on the
-arrival time), and in each micro-batch quarantines invalid requests, scores
+replayed copies by ``request_id`` (the state store keeps every id for good, so a
+copy is dropped and a late request scored however much later they arrive), and in each micro-batch quarantines invalid requests, scores
 the valid ones with the saved models and explains them against the density
 bands.  Every output is written under a ``batch=<id>`` folder that a replay
 of the same batch overwrites, and progress is checkpointed, so stopping and
@@ -62,17 +62,9 @@ def file_stream(spark: SparkSession, source: str, schema: str, files_per_trigger
 
 
 def score_stream(spark: SparkSession, source: str, version: str, bands: DataFrame, out: str,
-                 files_per_trigger: int = 1, dedup_delay: str = "1 day"):
+                 files_per_trigger: int = 1):
     """Start the scoring stream over the request files in ``source``; returns the query."""
-    # Watermarks need a zone-aware timestamp; the arrival time is only used to
-    # bound the de-duplication state, so its zone-less value is taken as is.
-    stream = (
-        file_stream(spark, source, REQUEST_SCHEMA, files_per_trigger)
-        .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", dedup_delay)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("_arrival")
-    )
+    stream = file_stream(spark, source, REQUEST_SCHEMA, files_per_trigger).dropDuplicates(["request_id"])
     return (
         stream.writeStream.foreachBatch(_batch_writer(version, bands, out))
         .option("checkpointLocation", f"{out}/_checkpoint/scoring")
@@ -100,11 +92,13 @@ def _keep_latest(retain: int, show: int):
                                  "confidence": list(conf)})
         else:
             held, seen = pd.DataFrame(columns=["request_id", "ts", "prediction", "confidence"]), 0
-        fresh = [b[["request_id", "ts", "prediction", "confidence"]] for b in batches]
-        seen += sum(len(b) for b in fresh)
-        allrows = pd.concat([held, *fresh], ignore_index=True) if fresh else held
-        allrows["ts"] = pd.to_datetime(allrows["ts"])
-        latest = allrows.sort_values(["ts", "request_id"], ascending=False).head(retain)
+        latest = held
+        for b in batches:
+            seen += len(b)
+            fresh = b[["request_id", "ts", "prediction", "confidence"]]
+            latest = pd.concat([latest, fresh], ignore_index=True) if len(latest) else fresh
+            latest = latest.assign(ts=pd.to_datetime(latest["ts"]))
+            latest = latest.sort_values(["ts", "request_id"], ascending=False).head(retain)
         state.update((latest["request_id"].astype("int64").tolist(), latest["ts"].tolist(),
                       latest["prediction"].tolist(), latest["confidence"].astype(float).tolist(), int(seen)))
         top = latest.head(show)

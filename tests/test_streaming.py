@@ -88,3 +88,31 @@ def test_recent_predictions_keep_latest_per_station(spark):
         top = g.sort_values(["ts", "request_id"], ascending=False).head(20)
         want += [(station, r + 1, rid, min(100, len(g))) for r, rid in enumerate(top.request_id)]
     assert list(got[["station", "rank", "request_id", "retained"]].itertuples(index=False, name=None)) == want
+
+
+def test_late_and_replayed_requests_and_missing_readings(spark, sf0001, base_models):
+    # Made-up requests: number 4 arrives ten days late, number 1 is replayed after a month, number 2 lacks readings.
+    day = dt.timedelta(days=1)
+    start = dt.datetime(2024, 5, 1)
+
+    def request(number, received, p1=0.8, p2=1.3):
+        return (number, "ST-01", start, received, p1, p2, 1.8, 2.4, "GECE", True)
+
+    batches = [
+        [request(1, start), request(2, start, None, None)],
+        [request(3, start + 30 * day)],
+        [request(4, start + 10 * day), request(1, start), request(5, start + 31 * day)],
+    ]
+    source, out = tempfile.mkdtemp(prefix="leaklens-source-"), tempfile.mkdtemp(prefix="leaklens-out-")
+    bands = density_band(load_tests(spark, sf0001))
+    for i, rows in enumerate(batches):
+        folder = tempfile.mkdtemp(prefix="leaklens-feed-")
+        spark.createDataFrame(rows, st.REQUEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(folder)
+        (name,) = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        os.rename(os.path.join(folder, name), os.path.join(source, f"part-{i}.parquet"))
+        st.score_stream(spark, source, base_models, bands, out).awaitTermination()
+    log = {r.request_id: r for r in st.read_log(spark, out).collect()}
+    assert st.read_log(spark, out).count() == len(log) == 5
+    assert (log[2].p1, log[2].p2, log[2].p3) == (None, None, 1.8)
+    marks = spark.read.parquet(f"{out}/explanations").where("request_id = 2").collect()
+    assert not {1, 2} & {r.channel for r in marks}

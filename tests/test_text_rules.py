@@ -67,7 +67,8 @@ def test_header_normalisation(spark):
 def test_dates_day_first_and_iso(spark):
     rows = [("03.04.2024", dt.datetime(2024, 4, 3)), ("3.4.2024 07:05", dt.datetime(2024, 4, 3, 7, 5)),
             ("03/04/2024 07:05:09", dt.datetime(2024, 4, 3, 7, 5, 9)), ("2024-04-03T10:11:12", dt.datetime(2024, 4, 3, 10, 11, 12)),
-            ("2024-04-03 10:11", dt.datetime(2024, 4, 3, 10, 11)), ("31.02.2024", None), ("dün", None), (None, None)]
+            ("2024-04-03 10:11", dt.datetime(2024, 4, 3, 10, 11)), ("31.02.2024", None), ("dün", None), (None, None),
+            ("3/4/2024", None), ("03.04/2024", None), ("2024-4-3", None), ("03.04.2024 7:05", None), ("3.04.2024", dt.datetime(2024, 4, 3))]
     df = spark.createDataFrame([(r[0],) for r in rows], "t string")
     got = [r[0] for r in df.select(parse_test_date(F.col("t"))).collect()]
     assert got == [r[1] for r in rows]
