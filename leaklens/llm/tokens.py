@@ -20,7 +20,7 @@ from leaklens.llm.arrow_text import gather, list_parts, text_slices
 
 #: Words of these letters are one token group each, whatever stands beside them.
 PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -125,6 +125,7 @@ def encoded(batches: Iterator[pa.RecordBatch], text: str, definition: str, end_i
     """(rows, ends, ids) per slice of the batches: text ``i`` holds ``ids[ends[i - 1]:ends[i]]``, closed by ``end_id``."""
     encoder = word_encoder(definition)
     for batch in batches:
-        for rows in text_slices(batch, text):
+        for rows in text_slices(batch, text, 4 << 20):
             sizes, ids = encoder.encode(rows.column(text))
             yield rows, np.cumsum(sizes + 1), np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
+            pa.default_memory_pool().release_unused()
