@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from leaklens.llm.exact_copies import one_spaced
 from leaklens.llm.groups import kept, only_in, stored, with_group
 
+def _tidy(line: str) -> Column:
+    """The words of a line, one space apart.  Most lines already are, which a plain search tells faster than a pattern."""
+    odd = F.lit(False)
+    for space in ("  ", "\t", "\r", "\v", "\f"):
+        odd = odd | F.contains(line, F.lit(space))
+    return F.trim(F.when(odd, one_spaced(line)).otherwise(F.col(line)))
+
+
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per line that holds a word: its place (id, number), its words one space apart, their count and hash."""
     lines = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("id"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("number", "line")
     )
     return (
-        lines.select(F.struct("id", "number").alias("place"), F.trim(one_spaced("line")).alias("line"))
+        lines.select(F.struct("id", "number").alias("place"), _tidy("line").alias("line"))
         .where("line != ''")
         .withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
         .withColumn("hash", F.xxhash64("line"))
