@@ -10,6 +10,8 @@ candidate is scored in the same pass.  The methods then pick per channel.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from leaklens.operators.distributions import channel_correlation, channel_drift,
 from leaklens.operators.ordered import positioned
 from leaklens.operators.readings import channel_readings
 from leaklens.operators.yields import moments_of
+from leaklens.session import shared_root
 
 BAND_MAX = 3.0
 CENTER_STEPS = 200
@@ -49,9 +52,11 @@ def band_edges(center: Column, width: Column) -> tuple[Column, Column]:
     return F.greatest(F.lit(0.0), center - half), F.least(F.lit(BAND_MAX), center + half)
 
 
-def score_bands(counts: DataFrame, bands: DataFrame, keys: list[str]) -> DataFrame:
+def score_bands(counts: DataFrame, bands: DataFrame, keys: list[str], slack: float = 0.0) -> DataFrame:
     """Add ``n``, ``ok`` and ``success`` (ok / n, 0 when empty) to each band.
 
+    Readings up to ``slack`` beyond a bound count as inside.
+
     ``bands`` (channel, *keys, lo, hi) is a candidate grid of fixed size per
     channel and is broadcast; the range condition runs inside the broadcast
     hash join on channel.
@@ -59,7 +64,7 @@ def score_bands(counts: DataFrame, bands: DataFrame, keys: list[str]) -> DataFra
     vc = counts.select(F.col("channel").alias("_ch"), F.col("value").alias("_v"), "c", "c_ok")
     b = bands.select("channel", *keys, "lo", "hi")
     hit = vc.join(
-        F.broadcast(b), (vc["_ch"] == b["channel"]) & vc["_v"].between(b["lo"], b["hi"])
+        F.broadcast(b), (vc["_ch"] == b["channel"]) & vc["_v"].between(b["lo"] - slack, b["hi"] + slack)
     ).groupBy("channel", *keys).agg(F.sum("c").alias("_n"), F.sum("c_ok").alias("_ok"))
     out = bands.join(hit, ["channel", *keys], "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
@@ -118,11 +123,11 @@ def _in_band_sd(readings: DataFrame, bands: DataFrame) -> DataFrame:
     return j.groupBy("channel").agg(F.stddev_samp("value").alias("s_in"))
 
 
-def max_yield_band(tests: DataFrame) -> DataFrame:
+def max_yield_band(tests: DataFrame, slack: float = 0.0) -> DataFrame:
     """Per channel the candidate with the highest success (ties: more readings, narrower, lower)."""
     readings = band_readings(tests)
     moments = moments_of(readings).select("channel", "min", "max", "w0", "cv")
-    scored = score_bands(value_counts(readings), _grid(moments, _yield_width), ["i", "j"]).where(F.col("n") >= 1)
+    scored = score_bands(value_counts(readings), _grid(moments, _yield_width), ["i", "j"], slack).where(F.col("n") >= 1)
     best = _best(scored, F.col("success").desc(), F.col("n").desc(), F.col("width"), F.col("center"))
     sd = _in_band_sd(readings, best)
     out = best.join(sd, "channel", "left")
@@ -191,19 +196,19 @@ def audit_compatibility(tests: DataFrame) -> DataFrame:
     return _compatibility(tests, readings, centers).select("channel", "i", "center", "score")
 
 
-def _recentred(counts: DataFrame, chosen: DataFrame) -> DataFrame:
+def _recentred(counts: DataFrame, chosen: DataFrame, slack: float) -> DataFrame:
     """Clip a chosen band to [0, 3] and score the clipped width centred again."""
     lo, hi = band_edges(F.col("center"), F.col("raw_width"))
     clipped = chosen.withColumn("_lo", lo).withColumn("_hi", hi).withColumn("width", F.col("_hi") - F.col("_lo"))
     lo2, hi2 = band_edges(F.col("center"), F.col("width"))
     again = clipped.withColumn("lo", lo2).withColumn("hi", hi2)
-    scored = score_bands(counts, again.drop("_lo", "_hi"), [])
+    scored = score_bands(counts, again.drop("_lo", "_hi"), [], slack)
     # Reported bounds are the first clipping of the chosen band.
     return scored.join(clipped.select("channel", "_lo", "_hi"), "channel") \
         .withColumn("lo", F.col("_lo")).withColumn("hi", F.col("_hi")).drop("_lo", "_hi")
 
 
-def multi_objective_band(tests: DataFrame) -> DataFrame:
+def multi_objective_band(tests: DataFrame, slack: float = 0.0) -> DataFrame:
     """Per channel the band maximising 0.4 compatibility + 0.35 success + 0.25 narrowness."""
     readings = band_readings(tests)
     counts = value_counts(readings)
@@ -214,13 +219,13 @@ def multi_objective_band(tests: DataFrame) -> DataFrame:
     grid = _widths(centers, lambda j: F.lit(0.05) + j * (u - F.lit(0.05)) / F.lit(float(WIDTH_STEPS)))
     lo, hi = band_edges(F.col("center"), F.col("width"))
     grid = grid.withColumn("lo", lo).withColumn("hi", hi)
-    scored = score_bands(counts, grid, ["i", "j"]).join(compat, ["channel", "i"])
+    scored = score_bands(counts, grid, ["i", "j"], slack).join(compat, ["channel", "i"])
     objective = (F.lit(0.4) * F.col("score") + F.lit(0.35) * F.col("success")
                  + F.lit(0.25) * (F.lit(1.0) - F.col("width") / (F.col("w0") + F.lit(1e-6))))
     best = _best(scored.withColumn("objective", objective),
                  F.col("objective").desc(), F.col("n").desc(), F.col("width"), F.col("center"))
     chosen = best.select("channel", "center", F.col("width").alias("raw_width"), "w0", "cv", "objective")
-    out = _recentred(counts, chosen)
+    out = _recentred(counts, chosen, slack)
     return out.select(
         F.lit("multi_objective").alias("method"), "channel", "center", "lo", "hi", "width", "success", "n",
         (F.lit(1.0) / (F.lit(1.0) + F.col("cv"))).alias("stability"),
@@ -229,7 +234,7 @@ def multi_objective_band(tests: DataFrame) -> DataFrame:
     )
 
 
-def robust_band(tests: DataFrame) -> DataFrame:
+def robust_band(tests: DataFrame, slack: float = 0.0) -> DataFrame:
     """Band from a 10% trimmed mean, half the IQR, winsorised stability and the MAD."""
     readings = band_readings(tests)
     counts = value_counts(readings)
@@ -264,21 +269,38 @@ def robust_band(tests: DataFrame) -> DataFrame:
         (F.lit(1.0) / (F.lit(1.0) + cv)).alias("stability"), "q25", "q75",
         (F.lit(2.0) * F.col("mad")).alias("width_limit"),
     )
-    out = _recentred(counts, chosen)
+    out = _recentred(counts, chosen, slack)
     return out.select(
         F.lit("robust").alias("method"), "channel", "center", "lo", "hi", "width", "success", "n", "stability",
         F.col("q25").alias("ci_lo"), F.col("q75").alias("ci_hi"), "width_limit",
     )
 
 
-def adaptive_band(tests: DataFrame, recent_share: float = 0.3) -> DataFrame:
-    """Band centred on the mean pulled toward the most recent readings (load order)."""
+def _rising_moments(placed: DataFrame, overall: DataFrame) -> DataFrame:
+    """Mean and deviation per channel with weights that rise evenly from 0.5 (first reading) to 1 (last)."""
+    rows = placed.join(F.broadcast(overall), "channel")
+    weight = F.lit(0.5) + F.lit(0.5) * F.col("pos") / F.greatest(F.col("n") - 1, F.lit(1))
+    off = F.col("value") - F.col("m")
+    sums = rows.groupBy("channel", "n", "m").agg(
+        F.sum(weight).alias("w"), F.sum(weight * off).alias("w1"), F.sum(weight * off * off).alias("w2"))
+    shift = F.col("w1") / F.col("w")
+    variance = F.greatest(F.lit(0.0), F.col("w2") / F.col("w") - shift * shift)
+    return sums.select("channel", "n", (F.col("m") + shift).alias("m"), F.sqrt(variance).alias("s"))
+
+
+def adaptive_band(tests: DataFrame, slack: float = 0.0, recent_share: float = 0.3, weighted: bool = False) -> DataFrame:
+    """Band centred on the mean pulled toward the most recent readings (load order).
+
+    With ``weighted`` later readings also weigh more in the mean and deviation.
+    """
     readings = band_readings(tests)
     counts = value_counts(readings)
     overall = readings.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.stddev_pop("value").alias("s")
     )
     placed = positioned(readings.select("channel", "test_id", "value"), "channel", [F.col("test_id")])
+    if weighted:
+        overall = _rising_moments(placed, overall)
     tail = placed.join(F.broadcast(overall.select("channel", "n")), "channel").where(
         F.col("pos") >= F.col("n") - F.floor(F.col("n") * F.lit(recent_share))
     ).groupBy("channel").agg(F.avg("value").alias("r_mean"), F.stddev_samp("value").alias("r_sd"))
@@ -291,9 +313,9 @@ def adaptive_band(tests: DataFrame, recent_share: float = 0.3) -> DataFrame:
         # A mean of 0 leaves no relative spread: the limit of the quotient is 0.
         F.when(F.col("m") == 0, 0.0).otherwise(F.lit(1.0) / (F.lit(1.0) + F.col("s") / F.nullif("m", F.lit(0.0)))).alias("stability"), "s",
     )
-    out = _recentred(counts, chosen)
+    out = _recentred(counts, chosen, slack)
     return out.select(
-        F.lit("adaptive").alias("method"), "channel", "center", "lo", "hi", "width", "success", "n", "stability",
+        F.lit("adaptive_weighted" if weighted else "adaptive").alias("method"), "channel", "center", "lo", "hi", "width", "success", "n", "stability",
         (F.col("center") - F.col("s")).alias("ci_lo"), (F.col("center") + F.col("s")).alias("ci_hi"),
         (F.lit(2.0) * F.col("s")).alias("width_limit"),
     )
@@ -313,6 +335,28 @@ def select_bands(tests: DataFrame, method: str = "max_yield") -> DataFrame:
     return BAND_METHODS[method](tests).select(*BAND_COLUMNS)
 
 
+def band_backtest(tests: DataFrame, cutoff: dt.datetime, slack: float = 1e-9) -> DataFrame:
+    """Bands that every method chooses from the tests before ``cutoff``, measured on the tests since.
+
+    ``future_success`` is the share of passed tests among later readings inside a band,
+    ``coverage`` the share of later readings that lie inside.
+    """
+    since = F.col("tested_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    past, future = tests.where(~since), value_counts(band_readings(tests.where(since)))
+    columns = ("method", "channel", "lo", "hi", F.col("success").alias("past_success"))
+    bands = adaptive_band(past, slack, weighted=True).select(*columns)
+    for method in BAND_METHODS.values():
+        bands = bands.unionByName(method(past, slack).select(*columns))
+    # A handful of rows, each the end of a long plan that is used twice below.
+    shared_root(tests.sparkSession)
+    scored = score_bands(future, bands.checkpoint(), ["method"], slack)
+    later = future.groupBy("channel").agg(F.sum("c").alias("later"))
+    return scored.join(later, "channel", "left").select(
+        "method", F.col("channel").cast("int"), "lo", "hi", "past_success", F.col("n").alias("future_n"),
+        F.when(F.col("n") > 0, F.col("success")).alias("future_success"), (F.col("n") / F.col("later")).alias("coverage"),
+    )
+
+
 def target_setpoints(tests: DataFrame) -> DataFrame:
     """Target set-point per channel: the passing density mode kept inside the observed range."""
     agg = tests.agg(*[

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leaklens import CHANNELS
 from leaklens.operators import models as ml
+from leaklens.operators.requests import valid_expr
 
 _OUTPUTS = ("features", "rawPrediction", "probability", "prediction")
 
@@ -51,6 +52,28 @@ def ensemble_predict(requests: DataFrame, version: str, keep: tuple[str, ...] =
     )
 
 
+def history_scoring(tests: DataFrame, version: str | None) -> DataFrame:
+    """Every stored test with the models' prediction; passed tests that they would fail are suspected escapes.
+
+    Tests with a reading that no station may send are not scored, and none are when
+    there are no models (``version`` is None).
+    """
+    readings = {f"p{n}": F.when(F.col("_valid"), F.col(f"p{n}")) for n in CHANNELS}
+    rows = tests.withColumn("_valid", valid_expr()).withColumns(readings)
+    kept = ("test_id", "verdict", "audit_verdict", "_valid")
+    if version is None:
+        scored = rows.select(*kept, F.lit(None).cast("string").alias("prediction"), F.lit(None).cast("double").alias("confidence"))
+    else:
+        scored = ensemble_predict(rows, version, keep=kept)
+    prediction = F.when(F.col("_valid"), F.col("prediction"))
+    escape = (F.col("verdict") == "OK") & (prediction == "NOK")
+    return scored.select(
+        "test_id", "verdict", "audit_verdict", prediction.alias("prediction"),
+        F.when(F.col("_valid"), F.col("confidence")).alias("confidence"),
+        F.coalesce(escape, F.lit(False)).alias("suspected_escape"),
+    )
+
+
 def explain_readings(requests: DataFrame, bands: DataFrame) -> DataFrame:
     """Channels read below or above their passing density band; else one in-range row.
 

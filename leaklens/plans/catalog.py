@@ -6,6 +6,8 @@ table each test once -- and returns the operator's lazy result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ from leaklens.operators import yields as yl
 from leaklens.session import new_run_path
 from leaklens.plans import jobs, reports as rp, training
 from leaklens.sources.export import export_tests
-from leaklens.streaming import scoring as st
-from leaklens.sources.tables import REQUESTS, TESTS, load_cells, load_exports, load_requests, load_tests, read_table, table_path
+from leaklens.sources.workbook import current_cells, scan_files
+from leaklens.streaming import monitor, scoring as st
+from leaklens.sources.tables import REQUESTS, TESTS, WORKBOOKS, load_cells, load_exports, load_requests, load_tests, read_table, table_path
 
 
 def channel_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +267,11 @@ def band_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
                                 output=new_run_path(spark, "band_optimization"))
 
 
+def band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the bands chosen from tests before 2025 hold for the tests since?"""
+    return bd.band_backtest(load_tests(spark, data_dir), dt.datetime(2025, 1, 1))
+
+
 # -- workbook upload ---------------------------------------------------------------
 
 def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,6 +322,22 @@ def upload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.upload_summary(load_cells(spark, data_dir), new_run_path(spark, "upload_summary"))
 
 
+def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of all uploaded workbook files, of each path the newest readable one."""
+    return current_cells(scan_files(read_table(spark, data_dir, WORKBOOKS)))
+
+
+def upload_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the uploaded workbook files into the stored tests and report how the yields changed."""
+    return jobs.upload_refresh(read_table(spark, data_dir, WORKBOOKS), load_tests(spark, data_dir),
+                               new_run_path(spark, "upload_refresh"))
+
+
+def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed cells that an upload cannot use, with the reason."""
+    return jobs.list_rejects(load_cells(spark, data_dir), new_run_path(spark, "upload_rejects"))
+
+
 # -- document-store records, export and stored-table hygiene -----------------------
 
 def record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,6 +348,11 @@ def record_channel_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.record_channel_yield(load_exports(spark, data_dir), new_run_path(spark, "record_channel_yield"))
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported test once, with missing readings left missing."""
+    return jobs.load_history(load_exports(spark, data_dir), new_run_path(spark, "record_history"))
+
+
 def tests_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_tests(load_tests(spark, data_dir), new_run_path(spark, "tests_export"))
 
@@ -445,6 +474,11 @@ def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.ensemble_predict(requests, _base_models(spark, data_dir))
 
 
+def history_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored test scored by the base models, with suspected escapes marked."""
+    return jobs.score_history(load_tests(spark, data_dir), _base_models(spark, data_dir), new_run_path(spark, "history_scoring"))
+
+
 def explain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = rq.valid_requests(load_requests(spark, data_dir)).where(F.coalesce(F.col("explain"), F.lit(False)))
     return sc.explain_readings(requests, dist.density_band(load_tests(spark, data_dir)))
@@ -472,6 +506,14 @@ def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.latest_snapshots(spark, out)
 
 
+def station_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all requests and count, per station and hour, the readings outside their passing band."""
+    out = new_run_path(spark, "station_monitor")
+    bands = jobs._store(dist.density_band(load_tests(spark, data_dir)), out, "density_bands")
+    monitor.monitor_stations(spark, table_path(data_dir, REQUESTS), bands, out).awaitTermination()
+    return monitor.station_hours(spark, out)
+
+
 # -- report bundles -------------------------------------------------------------------
 
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,13 @@ from leaklens.operators import ingest as ing
 from leaklens.operators import requests as rq
 from leaklens.operators import yields as yl
 from leaklens.operators.readings import channel_readings
-from leaklens.sources.records import record_ingest
+from leaklens.operators.rejects import upload_rejects
+from leaklens.operators.scoring import history_scoring
+from leaklens.plans.reports import bundle, to_long
+from leaklens.sources.records import record_history, record_ingest
 from leaklens.sources.store import read_current, write_version
 from leaklens.sources.tables import distinct_tests
+from leaklens.sources.workbook import current_cells, scan_files, unreadable_files
 
 
 def _store(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -37,6 +41,32 @@ def merge_upload(stored: DataFrame, cells: DataFrame, folder: str) -> DataFrame:
     return _store(ing.merge_tests(stored, uploaded), folder, "tests")
 
 
+def upload_refresh(files: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
+    """Merge uploaded workbook files into the stored tests and compare the yields before and after.
+
+    ``files`` has ``file_id``, ``path`` and ``content``; the newest readable file of a path
+    counts.  The merged table becomes the current version of ``<folder>/tests``; damaged
+    files are listed in ``<folder>/unreadable_files`` and leave their workbook as it was.
+    """
+    scanned = _store(scan_files(files), folder, "scanned_cells")
+    write_version(unreadable_files(scanned), f"{folder.rstrip('/')}/unreadable_files")
+    before = _yield_figures(stored).withColumnRenamed("value", "before")
+    after = _yield_figures(merge_upload(stored, current_cells(scanned), folder)).withColumnRenamed("value", "after")
+    return before.join(after, ["section", "key", "metric"], "full").select("section", "key", "metric", "before", "after")
+
+
+def _yield_figures(tests: DataFrame) -> DataFrame:
+    """Yields of the tests, their channels and sheets, and the audit agreement, one row per figure."""
+    parts = [
+        to_long(yl.verdict_summary(tests), "verdict_summary", []),
+        to_long(yl.channel_yield(tests), "channel_yield", ["channel"]),
+        to_long(yl.sheet_yield(tests), "sheet_yield", ["sheet"]),
+        to_long(ag.agreement_rates(tests), "agreement_rates", []),
+    ]
+    figures = bundle(parts).where(F.col("value").isNotNull())
+    return figures.select("section", F.coalesce("key", F.lit("")).alias("key"), "metric", "value")
+
+
 def _best_worst(yields: DataFrame) -> DataFrame:
     best = Window.orderBy(F.col("ok_pct").desc(), "channel")
     worst = Window.orderBy(F.col("ok_pct").asc(), "channel")
@@ -71,6 +101,21 @@ def load_records(exports: DataFrame, folder: str) -> DataFrame:
     return _store(record_ingest(exports), folder, "records")
 
 
+def load_history(exports: DataFrame, folder: str) -> DataFrame:
+    """Store all exported tests, each once, as the current test table."""
+    return _store(record_history(exports), folder, "tests")
+
+
+def list_rejects(cells: DataFrame, folder: str) -> DataFrame:
+    """Store the cells that an upload cannot use as a table of their own."""
+    return _store(upload_rejects(cells), folder, "rejected_cells")
+
+
+def score_history(tests: DataFrame, version: str | None, folder: str) -> DataFrame:
+    """Score every stored test with the saved models and store the result."""
+    return _store(history_scoring(tests, version), folder, "scored_tests")
+
+
 def records_as_tests(records: DataFrame) -> DataFrame:
     """Loaded records shaped like the stored test table (ids in export order)."""
     numbered = ing.add_sequence(records, "test_id", group=("export_id",), order="position")

@@ -17,6 +17,7 @@ FILTERED = ("sheet", "verdict", "audit_verdict")
 CELLS = "sheet_cells"
 EXPORTS = "record_exports"
 REQUESTS = "score_requests"
+WORKBOOKS = "workbook_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,4 +54,3 @@ def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REQUESTS)
-
