@@ -32,6 +32,7 @@ def upload_rejects(cells: DataFrame) -> DataFrame:
         .when((field == "tested_at") & F.col("_when").isNull(), "bad_date")
         .when(unknown, "unknown_verdict")
     )
-    rejected = parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return rejected.dropDuplicates([*SHEET_KEY, "row_index", "col_index"]).select(
+    # Filtering after the aggregation keeps the filter from parsing every text once more.
+    judged = parsed.withColumn("reason", reason).dropDuplicates([*SHEET_KEY, "row_index", "col_index"])
+    return judged.where(F.col("reason").isNotNull()).select(
         *SHEET_KEY, "row_index", F.col("col_index").cast("int"), "field", "text", "reason")
