@@ -3,7 +3,8 @@
 Words are the unit of edits.  Two lines are within one edit (a word inserted,
 deleted or replaced) exactly when deleting one word makes them equal: from the
 longer one, or from both at the same position.  So every line emits a hash of
-itself without each of its words, and equal hashes are joined.
+itself without each of its words.  Lines with equal hashes are then verified on
+their words, and of those within one edit the earliest stays.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from leaklens.llm.exact_copies import one_spaced
 from leaklens.llm.groups import kept, only_in, stored, with_group
 
+
 def _tidy(line: str) -> Column:
     """The words of a line, one space apart.  Most lines already are, which a plain search tells faster than a pattern."""
     odd = F.lit(False)
@@ -54,19 +56,26 @@ def _shortened(lines: DataFrame) -> DataFrame:
     line once gives all its variants: the words before the gap keep their position,
     those behind it move up by one.
     """
-    words = lines.select("hash", "place", "n", F.posexplode(F.split("line", " ", -1)).alias("at", "word")).select(
-        "hash", "place", "n", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved")
+    words = lines.select("hash", "n", F.posexplode(F.split("line", " ", -1)).alias("at", "word")).select(
+        "hash", "n", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved")
     )
     line = Window.partitionBy("hash").orderBy("at")
-    before, behind = line.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("hash").orderBy(F.desc("at"))
-    zero = F.lit(0).cast("long")
-    first = F.coalesce(F.expr("bit_xor(here)").over(before), zero)
-    rest = F.coalesce(F.expr("bit_xor(moved)").over(behind.rowsBetween(Window.unboundedPreceding, -1)), zero)
-    variants = words.select("hash", "place", "n", "at", "here", first.alias("first"), rest.alias("rest"))
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    first = F.coalesce(F.expr("bit_xor(here)").over(line.rowsBetween(start, -1)), F.lit(0).cast("long"))
+    # One sort serves all three: the words behind the gap are all words without those up to it.
+    rest = F.expr("bit_xor(moved)").over(line.rowsBetween(start, end)).bitwiseXOR(F.expr("bit_xor(moved)").over(line.rowsBetween(start, 0)))
+    variants = words.select("hash", "n", "at", "here", first.alias("first"), rest.alias("rest"))
     without = F.struct(F.col("at").alias("gone"), F.xxhash64(F.col("first").bitwiseXOR(F.col("rest")), F.col("n") - 1).alias("variant"))
     whole = F.struct(F.lit(-1).alias("gone"), F.xxhash64(F.col("first").bitwiseXOR(F.col("here")), F.col("n")).alias("variant"))
     both = F.when(F.col("at") == F.col("n") - 1, F.array(without, whole)).otherwise(F.array(without))
-    return variants.select("hash", "place", F.explode(both).alias("v")).select("hash", "place", "v.*")
+    return variants.select("hash", F.explode(both).alias("v")).select("hash", "v.*")
+
+
+def _left() -> Column:
+    """A digest of ``line`` without its word ``gone``: equal ones prove that two lines are within one edit."""
+    words = F.split("line", " ", -1)
+    left = F.filter(words, lambda word, at: at != F.col("gone"))
+    return F.unhex(F.sha2(F.concat_ws(" ", left), 256))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5) -> DataFrame:
@@ -85,10 +94,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     company = kept(with_group(ends, ["end"], "hash", F.count("*").alias("lines")).where("lines > 1").select("hash").distinct())
 
     candidates = only_in(lines.where(F.col("n") >= min_words), company, ["hash"])
-    variants = stored(_shortened(candidates.dropDuplicates(["hash"]).drop("place").withColumn("place", F.lit(0))).drop("place"), "line-variants")
-    shared = kept(variants.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1").select("variant"))
-    first = kept(only_in(light.select("hash", "place"), company, ["hash"]).groupBy("hash").agg(F.min("place").alias("place")))
-    variants = only_in(variants, shared, ["variant"]).join(first, "hash")
+    variants = stored(_shortened(candidates.select("hash", "n", "line").dropDuplicates(["hash"])), "line-variants")
+    two = F.min("hash") != F.max("hash")
+    shared = kept(variants.groupBy("variant").agg(two.alias("two")).where("two").select("variant"))
+    variants = kept(only_in(variants, shared, ["variant"]))
+    # In a run of one word every gap leaves the same: a gap counts if another line shares it, or else once.
+    beside = kept(variants.where("gone >= 0").groupBy("variant", "gone").agg(two.alias("two")).where("two").select("variant", "gone"))
+    once = variants.groupBy("hash", "variant").agg(F.min("gone").alias("gone")).select("hash", "gone")
+    variants = kept(only_in(variants, beside, ["variant", "gone"]).select("hash", "gone").union(once).distinct())
+    # Hashes proposed these; from here on, lines are compared by what is really left of them.
+    proposed = only_in(lines.select("hash", "place", "line"), kept(variants.select("hash").distinct()), ["hash"])
+    first = proposed.groupBy("hash").agg(F.min("place").alias("place"), F.min("line").alias("line"))
+    variants = kept(variants.join(first, "hash").select("hash", "place", "gone", _left().alias("variant")))
 
     replaced = with_group(variants.where("gone >= 0"), ["variant", "gone"], "hash", F.min("place").alias("earliest")).select("hash", "place", "earliest")
     longer, shorter = variants.where("gone >= 0"), variants.where("gone = -1").select("variant", F.col("hash").alias("short"), F.col("place").alias("short_place"))
