@@ -7,6 +7,7 @@ table each test once -- and returns the operator's lazy result.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from leaklens.operators import requests as rq
 from leaklens.operators import scoring as sc
 from leaklens.operators import readings as rd
 from leaklens.operators import yields as yl
-from leaklens.session import new_run_path
+from leaklens.session import new_run_path, shared_path
 from leaklens.plans import jobs, reports as rp, training
 from leaklens.sources.export import export_tests
 from leaklens.sources.workbook import current_cells, scan_files
@@ -274,6 +275,14 @@ def band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- workbook upload ---------------------------------------------------------------
 
+def stored_tables(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the tables that jobs over ``data_dir`` store; each run replaces what the last one stored.
+
+    Its ``tests`` table is the current test table: ``jobs.current_tests`` reads it for any analysis.
+    """
+    return shared_path(spark, "tables", hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.header_mapping(load_cells(spark, data_dir))
 
@@ -307,19 +316,19 @@ def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean all uploaded cells into the test table and store it as a new version."""
-    return jobs.ingest_workbooks(load_cells(spark, data_dir), new_run_path(spark, "workbook_ingest"))
+    """Clean all uploaded cells into typed tests, which become the current test table."""
+    return jobs.ingest_workbooks(load_cells(spark, data_dir), stored_tables(spark, data_dir))
 
 
 def tests_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = jobs.merge_upload(load_tests(spark, data_dir), load_cells(spark, data_dir),
-                               new_run_path(spark, "tests_merge"))
+                               stored_tables(spark, data_dir))
     return merged.select("test_id", "workbook", "sheet", "row_index", "verdict", "audit_verdict",
                          "p1", "p2", "p3", "p4")
 
 
 def upload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.upload_summary(load_cells(spark, data_dir), new_run_path(spark, "upload_summary"))
+    return jobs.upload_summary(load_cells(spark, data_dir), stored_tables(spark, data_dir))
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,27 +339,27 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the uploaded workbook files into the stored tests and report how the yields changed."""
     return jobs.upload_refresh(read_table(spark, data_dir, WORKBOOKS), load_tests(spark, data_dir),
-                               new_run_path(spark, "upload_refresh"))
+                               stored_tables(spark, data_dir))
 
 
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed cells that an upload cannot use, with the reason."""
-    return jobs.list_rejects(load_cells(spark, data_dir), new_run_path(spark, "upload_rejects"))
+    return jobs.list_rejects(load_cells(spark, data_dir), stored_tables(spark, data_dir))
 
 
 # -- document-store records, export and stored-table hygiene -----------------------
 
 def record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.load_records(load_exports(spark, data_dir), new_run_path(spark, "record_ingest"))
+    return jobs.load_records(load_exports(spark, data_dir), stored_tables(spark, data_dir))
 
 
 def record_channel_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.record_channel_yield(load_exports(spark, data_dir), new_run_path(spark, "record_channel_yield"))
+    return jobs.record_channel_yield(load_exports(spark, data_dir), stored_tables(spark, data_dir))
 
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported test once, with missing readings left missing."""
-    return jobs.load_history(load_exports(spark, data_dir), new_run_path(spark, "record_history"))
+    return jobs.load_history(load_exports(spark, data_dir), stored_tables(spark, data_dir))
 
 
 def tests_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,11 +367,11 @@ def tests_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.repeated_test_rows(read_table(spark, data_dir, TESTS), new_run_path(spark, "repeated_test_rows"))
+    return jobs.repeated_test_rows(read_table(spark, data_dir, TESTS), stored_tables(spark, data_dir))
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.validate_requests(load_requests(spark, data_dir), new_run_path(spark, "request_validation"))
+    return jobs.validate_requests(load_requests(spark, data_dir), stored_tables(spark, data_dir))
 
 
 # -- anomalies ---------------------------------------------------------------------
@@ -476,7 +485,7 @@ def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored test scored by the base models, with suspected escapes marked."""
-    return jobs.score_history(load_tests(spark, data_dir), _base_models(spark, data_dir), new_run_path(spark, "history_scoring"))
+    return jobs.score_history(load_tests(spark, data_dir), _base_models(spark, data_dir), stored_tables(spark, data_dir))
 
 
 def explain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,22 +525,29 @@ def station_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- report bundles -------------------------------------------------------------------
 
+def _report_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tests, each once, written down so that the sections of a report don't each search for copies."""
+    path = new_run_path(spark, "report_tests")
+    load_tests(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.channel_report(load_tests(spark, data_dir))
+    return rp.channel_report(_report_tests(spark, data_dir))
 
 
 def sheet_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.sheet_report(load_tests(spark, data_dir))
+    return rp.sheet_report(_report_tests(spark, data_dir))
 
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.audit_report(load_tests(spark, data_dir))
+    return rp.audit_report(_report_tests(spark, data_dir))
 
 
 def pattern_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.pattern_discovery(load_tests(spark, data_dir))
+    return rp.pattern_discovery(_report_tests(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     board = model_leaderboard(spark, data_dir)
-    return rp.quality_report(load_tests(spark, data_dir), board)
+    return rp.quality_report(_report_tests(spark, data_dir), board)

@@ -7,7 +7,7 @@ leaves rows doubled or lost, and returns the stored result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaklens import CHANNELS
@@ -123,6 +123,7 @@ def records_as_tests(records: DataFrame) -> DataFrame:
             "serial_no", F.lit(None).cast("timestamp_ntz").alias("tested_at"), "shift", "verdict",
             F.when(F.col("audit_verdict") == "", None).otherwise(F.col("audit_verdict")).alias("audit_verdict"),
             "failed_channels"]
+    cols += [F.lit(None).cast("string").alias(c) for c in ("order_no", "note", "marker_10", "marker_11")]
     for n in CHANNELS:
         cols += [f"p{n}", f"p{n}_lo", f"p{n}_hi", F.lit(False).alias(f"p{n}_is_range")]
     return numbered.select(*cols)
@@ -150,5 +151,6 @@ def validate_requests(requests: DataFrame, folder: str) -> DataFrame:
     return rq.request_validation(requests)
 
 
-def current_tests(spark, folder: str) -> DataFrame:
+def current_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """The test table that the last upload, merge or record load stored; every analysis can read it."""
     return read_current(spark, f"{folder.rstrip('/')}/tests")

@@ -91,8 +91,7 @@ def pattern_discovery(tests: DataFrame) -> DataFrame:
         to_long(dist.channel_trend(tests), "trend", ["channel"]),
         to_long(dist.channel_correlation(tests), "correlation", ["mode", "a", "b"]),
         to_long(nt.defect_terms(tests), "defect_terms", ["rank"]),
-        to_long(nt.defect_clusters(tests).groupBy("cluster").agg(F.count(F.lit(1)).alias("notes")),
-                "defect_clusters", ["cluster"]),
+        to_long(nt.defect_cluster_summary(tests), "defect_clusters", ["cluster"]),
         to_long(yl.failed_channel_pareto(tests), "failed_channel_pareto", ["channel"]),
         to_long(an.anomaly_vote(tests).agg(
             F.count(F.lit(1)).alias("tests"), F.count_if("z_flag").alias("zscore"),
