@@ -23,8 +23,10 @@ from leaklens.llm.similar_texts import _runs
 #: Bytes that must agree, bytes of the gram that chooses anchors, and grams in a window.
 LENGTH, GRAM = 50, 20
 WINDOW = LENGTH - GRAM + 1
-#: Text bytes whose anchors one task indexes at a time.
-INDEXED = 32 << 20
+#: Text bytes whose anchors one task indexes at a time, and passages that one task compares.
+INDEXED, COMPARED = 32 << 20, 1 << 20
+#: Anchors with one gram in a slice of texts from which on they are dealt out by their surroundings.
+OFTEN = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -73,17 +75,22 @@ def _words(raw: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def anchors(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(position, gram hash, document, bytes before, bytes behind) of every anchor in concatenated texts."""
+def _ranked(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(gram, rank of the gram) from every position on, and the least rank in the ``LENGTH`` bytes from there on."""
     n = len(raw) - GRAM + 1
-    if n < WINDOW:
-        return (np.zeros(0, np.int64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
     padded = np.concatenate([raw, np.zeros(24, np.uint8)])
     eight = _words(padded, n + 16)
     gram = eight[:n] * BASE ^ (eight[8 : n + 8] + np.uint64(7)) * np.uint64(0xC2B2AE3D27D4EB4F)
     gram ^= (eight[16 : n + 16] & np.uint64((1 << 8 * (GRAM - 16)) - 1)) * np.uint64(0xD6E8FEB86659FD93)
     rank = ((gram ^ gram >> np.uint64(29)) * np.uint64(0x94D049BB133111EB) >> np.uint64(32)).astype(np.uint32)
-    least = _spread(rank, WINDOW, np.minimum)
+    return gram, rank, _spread(rank, WINDOW, np.minimum)
+
+
+def anchors(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(position, gram hash, document, bytes before, bytes behind) of every anchor in concatenated texts."""
+    if len(raw) < LENGTH:
+        return (np.zeros(0, np.int64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+    gram, rank, least = _ranked(raw)
     edge = np.zeros(WINDOW - 1, np.uint32)
     at = np.flatnonzero(_spread(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == rank)
     doc = np.searchsorted(ends, at, side="right")
@@ -131,7 +138,7 @@ def _marked(batch: pa.RecordBatch, kind: int) -> pa.RecordBatch:
 
 
 def _column(group: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, kind) for x in group[name].to_pylist()])
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group[name]])
 
 
 def _packed(ranges: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +161,43 @@ def _first_owner(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 GONE, ASK = 0, 1
-ANCHORS = {"gram": "<u8", "full": "<u8", "owner": "<i8", "at": "<i4", "behind": "u1"}
-CONTEXTS = {"gram": "<u8", "owner": "<i8", "at": "<i4", "before": "u1", "behind": "u1", "bytes": "u1"}
+ANCHORS = {"gram": "<u8", "full": "<u8", "owner": "<i8", "at": "<i4", "behind": "u1", "shared": "?"}
+PASSAGES = {"passage": "<u8", "owner": "<i8", "at": "<i4"}
+
+
+def _decided(ids: np.ndarray, start: np.ndarray, end: np.ndarray, columns: dict[str, str]) -> pa.RecordBatch:
+    """Spans that need no further comparing, as rows of a range below 0 with the spans in the first column."""
+    own = _per_document(ids, np.stack([start, end], axis=1))
+    empty = [pa.array([None] * own.num_rows, pa.binary())] * (len(columns) - 1)
+    low = pa.array([-1] * own.num_rows, pa.int32())
+    return pa.record_batch([low, own.column("id"), own.column("found"), *empty], ["range", "id", *columns])
+
+
+def _ranges(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+
+
+def _by_gram(gram: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order by gram and id, and the first and last row of every gram in it."""
+    order = np.lexsort((ids, gram))
+    ranked = gram[order]
+    first = np.flatnonzero(np.r_[len(gram) > 0, ranked[1:] != ranked[:-1]])
+    return order, first, np.r_[first[1:], len(gram)][: len(first)] - 1
+
+
+def _dealt(gram: np.ndarray, full: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, hash that deals it out, whether its gram is known to be shared) of the anchors of some texts.
+
+    Anchors meet by their gram.  Those of a frequent gram meet by all bytes around them
+    instead, and only the ones of its smallest and greatest document also stand for the gram.
+    """
+    order, first, last = _by_gram(gram, ids)
+    often = last - first + 1 >= OFTEN
+    shared = np.zeros(len(gram), bool)
+    shared[order] = np.repeat(often, last - first + 1)
+    stand = order[np.concatenate([first[often], last[often]])]
+    rows = np.concatenate([np.arange(len(gram)), stand])
+    return rows, np.concatenate([np.where(shared, full, gram), gram[stand]]), np.concatenate([shared, np.zeros(len(stand), bool)])
 
 
 def _anchor_rows(rows: pa.RecordBatch, ranges: int) -> Iterator[pa.RecordBatch]:
@@ -167,13 +209,11 @@ def _anchor_rows(rows: pa.RecordBatch, ranges: int) -> Iterator[pa.RecordBatch]:
     known = ids > _first_owner(full, ids)
     at = at - np.concatenate([[0], ends])[doc]
     gone = known & (before + behind >= LENGTH)
-    decided = _per_document(ids[gone], np.stack([at - before, at + behind], axis=1)[gone])
-    empty = [pa.array([None] * decided.num_rows, pa.binary())] * (len(ANCHORS) - 1)
-    low = pa.array([-1] * decided.num_rows, pa.int32())
-    yield pa.record_batch([low, decided.column("id"), decided.column("found"), *empty], ["range", "id", *ANCHORS])
-    values = dict(zip(ANCHORS, (gram, full, ids, at, behind), strict=True))
-    place = (gram >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-    yield from _packed(place[~known].astype(np.int32), {c: values[c][~known].astype(t) for c, t in ANCHORS.items()})
+    yield _decided(ids[gone], (at - before)[gone], (at + behind)[gone], ANCHORS)
+    gram, full, ids, at, behind = (x[~known] for x in (gram, full, ids, at, behind))
+    row, key, shared = _dealt(gram, full, ids)
+    values = (gram[row], full[row], ids[row], at[row], behind[row], shared)
+    yield from _packed(_ranges(key, ranges), {c: v.astype(t) for (c, t), v in zip(ANCHORS.items(), values, strict=True)})
 
 
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +223,8 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for own in group.select(["id", "gram"]).rename_columns(["id", "found"]).to_batches():
                 yield _marked(own, GONE)
             continue
-        gram, full, owner, at, behind = (_column(group, c, t) for c, t in ANCHORS.items())
-        order = np.argsort(owner, kind="stable")
-        gram, full, owner, at, behind = gram[order], full[order], owner[order], at[order].astype(np.int64), behind[order]
+        order = np.argsort(_column(group, "owner", ANCHORS["owner"]), kind="stable")
+        gram, full, owner, at, behind, shared = (_column(group, c, t)[order] for c, t in ANCHORS.items())
         index, known, lo = SuffixLevels(), np.zeros(len(owner), bool), 0
         while lo < len(owner):  # a batch ends where a document does
             hi = int(np.searchsorted(owner, owner[min(lo + (1 << 18), len(owner)) - 1], side="right"))
@@ -194,49 +233,50 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = at - np.minimum(WINDOW - 1, at)
         gone = known & (at + behind - start >= LENGTH)
         yield _marked(_per_document(owner[gone], np.stack([start, at + behind], axis=1)[gone]), GONE)
-        gram, owner, at = gram[~known], owner[~known], at[~known]
-        shared = (_first_owner(gram, owner) != owner) | (-_first_owner(gram, -owner) != owner)
+        del full, index, start, gone, behind
+        gram, owner, at, shared = gram[~known], owner[~known], at[~known], shared[~known]
+        order, first, last = _by_gram(gram, owner)
+        shared[order] |= np.repeat(owner[order[first]] != owner[order[last]], last - first + 1)
         yield _marked(_per_document(owner[shared], at[shared]), ASK)
+        del group, order
+        pa.default_memory_pool().release_unused()
+
 
+def _passage_rows(rows: pa.RecordBatch, ranges: int) -> Iterator[pa.RecordBatch]:
+    """The passages whose least gram is asked for, by range of their hashes.
 
-def _context_rows(rows: pa.RecordBatch, ranges: int) -> Iterator[pa.RecordBatch]:
-    """The bytes around the anchors that are asked for, by key range."""
+    Of the documents of these texts that hold a passage only the first one goes on, so
+    no passage or gram fills a range, however many documents hold it.
+    """
     raw, ends = _bytes_of(rows.column("text"))
-    asked = [np.unique(np.frombuffer(b"".join(x), "<i4")) for x in rows.column("asked").to_pylist()]
-    doc = np.repeat(np.arange(len(asked)), [len(x) for x in asked])
-    starts = np.concatenate([[0], ends])[doc]
-    at = np.concatenate(asked).astype(np.int64)
-    before, behind = np.minimum(WINDOW - 1, at), np.minimum(LENGTH, ends[doc] - starts - at)
-    around = (starts + at)[:, None] + np.arange(1 - WINDOW, LENGTH)
-    context = raw[np.clip(around, 0, len(raw) - 1)]
-    gram = _run_hash(_sums(raw), starts + at, starts + at + GRAM, _powers(len(raw)))
-    values = (gram, rows.column("id").to_numpy()[doc], at, before, behind, context)
-    place = ((gram >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
-    yield from _packed(place, {c: v.astype(t) for (c, t), v in zip(CONTEXTS.items(), values, strict=True)})
+    starts = np.concatenate([[0], ends])
+    asked = [np.frombuffer(b"".join(x), "<i4") + start for x, start in zip(rows.column("asked").to_pylist(), starts, strict=False)]
+    asked = np.concatenate(asked).astype(np.int64)
+    _, rank, least = _ranked(raw)
+    chosen = np.full(len(rank), np.iinfo(np.uint32).max, np.uint32)
+    chosen[asked] = rank[asked]
+    at = np.flatnonzero(_spread(chosen, WINDOW, np.minimum) == least)
+    doc = np.searchsorted(ends, at, side="right")
+    whole = at + LENGTH <= ends[doc]
+    at, doc = at[whole], doc[whole]
+    passage = _run_hash(_sums(raw), at, at + LENGTH, _powers(len(raw)))
+    ids, at = rows.column("id").to_numpy()[doc], at - starts[doc]
+    gone = ids > _first_owner(passage, ids)
+    yield _decided(ids[gone], at[gone], at[gone] + LENGTH, PASSAGES)
+    values = {c: v[~gone].astype(t) for (c, t), v in zip(PASSAGES.items(), (passage, ids, at), strict=True)}
+    yield from _packed(_ranges(passage[~gone], ranges), values)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages around a gram that an earlier document holds too, place by place."""
+    """The passages that an earlier document holds too."""
     for group in _runs(batches, ["range"]):
-        gram, owner, at, before, behind, context = (_column(group, c, t) for c, t in CONTEXTS.items())
-        context = context.reshape(len(gram), -1)
-        order = np.argsort(gram, kind="stable")
-        cuts = np.flatnonzero(np.diff(gram[order]) > 0) + 1
-        cuts = [0, *cuts[np.flatnonzero(np.diff(cuts // (1 << 16), prepend=0))].tolist(), len(order)]
-        for lo, hi in zip(cuts, cuts[1:], strict=False):  # about 65,000 anchors at a time, grams kept whole
-            part = order[lo:hi]
-            power = np.cumprod(np.full(context.shape[1], BASE))
-            sums = np.cumsum((context[part].astype(np.uint64) + np.uint64(1)) * power, axis=1)
-            sums = np.concatenate([np.zeros((len(part), 1), np.uint64), sums], axis=1)
-            back = _powers(context.shape[1])
-            for shift in range(WINDOW):  # passages that begin ``shift`` bytes before the gram
-                rows = np.flatnonzero((before[part] >= shift) & (behind[part] >= LENGTH - shift))
-                first = WINDOW - 1 - shift
-                passage = (sums[rows, first + LENGTH] - sums[rows, first]) * back[first]
-                ids = owner[part][rows]
-                gone = ids > _first_owner(mix64(passage ^ gram[part][rows]), ids)
-                start = at[part][rows][gone].astype(np.int64) - shift
-                yield _marked(_per_document(ids[gone], np.stack([start, start + LENGTH], axis=1)), GONE)
+        if group["range"][0].as_py() < 0:
+            for own in group.select(["id", "passage"]).rename_columns(["id", "found"]).to_batches():
+                yield _marked(own, GONE)
+            continue
+        passage, owner, at = (_column(group, c, t) for c, t in PASSAGES.items())
+        gone = owner > _first_owner(passage, owner)
+        yield _marked(_per_document(owner[gone], np.stack([at, at + LENGTH], axis=1)[gone]), GONE)
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
@@ -264,15 +304,16 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     empty) or shorter than ``LENGTH``, and for rows without a key.  Rows that repeat a
     key are one document: they don't repeat each other.
 
-    Tasks index the anchors of one range of gram hashes each, in order of ``key``.  An
+    Tasks index the anchors of one range of hashes each, in order of ``key``.  An
     anchor whose surroundings an earlier document holds in full settles all passages
-    around it.  Where only the gram agrees, the bytes around it are compared.
+    around it.  Where only the gram agrees, the passages around it are compared by
+    their hashes.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     long = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
     ranges = (long.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0) // INDEXED + 1
 
-    def keyed(make, batches):
+    def keyed(make, batches, ranges):
         for batch in batches:
             for rows in text_slices(batch, "text", 4 << 20):
                 yield from make(rows, ranges)
@@ -284,10 +325,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         return rows.repartition("range", "id").sortWithinPartitions("range")
 
     marks = "id bigint, found binary, kind int"
-    rows = long.mapInArrow(lambda b: keyed(_anchor_rows, b), schema(ANCHORS))
+    rows = long.mapInArrow(lambda b: keyed(_anchor_rows, b, ranges), schema(ANCHORS))
     found = stored(spread(rows).mapInArrow(_indexed, marks), "passages")
-    asked = _beside(long, found.where(F.col("kind") == ASK), "asked", "inner")
-    rows = asked.mapInArrow(lambda b: keyed(_context_rows, b), schema(CONTEXTS))
+    shared = found.where(F.col("kind") == ASK)
+    parts = (shared.agg(F.sum(F.length("found").cast("bigint"))).first()[0] or 0) // 4 * WINDOW // COMPARED + 1
+    asked = _beside(long, shared, "asked", "inner")
+    rows = asked.mapInArrow(lambda b: keyed(_passage_rows, b, parts), schema(PASSAGES))
     partly = spread(rows).mapInArrow(_compared, marks)
     return _beside(texts, found.where(F.col("kind") == GONE).union(partly), "spans", "left")
 

@@ -3,9 +3,10 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 
 from leaklens.llm.queries import distinct_passages
-from leaklens.llm.repeated_passages import SuffixLevels, without_repeated_passages
+from leaklens.llm.repeated_passages import OFTEN, SuffixLevels, _anchor_rows, without_repeated_passages
 
 
 def expected(texts, length=50):
@@ -52,6 +53,27 @@ def test_odd_texts(make_docs):
     check(make_docs, texts)
 
 
+def with_common_line(n):
+    """Random texts around one line that all of them hold."""
+    draw = np.random.default_rng(2)
+    line = "This line stands in every document, whatever surrounds it there."
+    return ["".join(draw.choice(list("abcdefgh "), 90)) + line + "".join(draw.choice(list("abcdefgh "), 90)) for _ in range(n)]
+
+
+def test_a_line_in_every_document(make_docs):
+    check(make_docs, with_common_line(400))
+
+
+def test_anchors_of_a_frequent_gram_are_dealt_to_many_tasks():
+    rows = pa.record_batch([pa.array(range(400), pa.int64()), pa.array(with_common_line(400))], ["id", "text"])
+    most = 0
+    for part in _anchor_rows(rows, 1 << 12):
+        for place, gram in zip(part["range"].to_pylist(), part["gram"].to_pylist(), strict=True):
+            if place >= 0:
+                most = max(most, np.unique(np.frombuffer(gram, "<u8"), return_counts=True)[1].max())
+    assert most <= OFTEN + 2
+
+
 def test_empty_null_and_repeated_keys(make_docs):
     assert without_repeated_passages(make_docs([])).count() == 0
     body = "0123456789" * 7
