@@ -49,10 +49,11 @@ CV = "preset string, model string, k int, mean_accuracy double, sd_accuracy doub
 
 @dataclass
 class TrainingRows:
-    """Scaled train and test rows of a preset, persisted, and how many there are to train on."""
+    """Scaled rows of a preset: all train rows (``chosen`` marks those to fit on), the chosen ones and the test rows."""
 
     preset: ml.Preset
     scaler: DataFrame
+    train: DataFrame
     fit: DataFrame
     test: DataFrame
     n_train: int
@@ -75,9 +76,10 @@ def training_rows(tests: DataFrame, preset_name: str, fit_rows: int = FIT_ROWS)
     rows = ml.with_label(ml.apply_scaling(split, scaler))
     chosen = F.pmod(F.xxhash64(F.lit(ml.SEED), F.lit(2), F.col("test_id")), F.lit(1 << 20)) < F.lit(float(fit_rows) / n_train * (1 << 20))
     # The bounded sample fits one task, which spares hundreds of small shuffles.
-    fit = rows.where((F.col("split") == "train") & chosen).coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.where(F.col("split") == "train").withColumn("chosen", chosen)
+    fit = train.where("chosen").coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
-    return TrainingRows(preset, scaler, fit, test, n_train)
+    return TrainingRows(preset, scaler, train, fit, test, n_train)
 
 
 def fit_model(rows: TrainingRows, model: str, target: str) -> tuple[tuple, list[tuple]]:
@@ -112,7 +114,7 @@ def train_preset(tests: DataFrame, preset_name: str, folder: str) -> str | None:
     spark.createDataFrame([row for _, imp in fitted for row in imp], IMPORTANCE).write.parquet(f"{version}/importance")
     board = leaderboard(metrics)
     board.write.parquet(f"{version}/leaderboard")
-    cv_rows = cross_validate_models(rows.fit, rows.preset, checked_models(rows.preset, board))
+    cv_rows = cross_validate_models(rows.train, rows.preset, checked_models(rows.preset, board))
     spark.createDataFrame(cv_rows, CV).write.parquet(f"{version}/cv")
     _write_text(spark, f"{folder.rstrip('/')}/{preset_name}/{POINTER}", version.rsplit("/", 1)[1])
     return version
@@ -156,24 +158,29 @@ def ensure_models(tests: DataFrame, tests_path: str, preset_name: str, models: t
 def cross_validation(tests: DataFrame, preset_name: str, board: DataFrame) -> list[tuple]:
     """Cross-validate the preset's models for which it is asked, given the leaderboard."""
     rows = training_rows(tests, preset_name)
-    return [] if rows is None else cross_validate_models(rows.fit, rows.preset, checked_models(rows.preset, board))
+    return [] if rows is None else cross_validate_models(rows.train, rows.preset, checked_models(rows.preset, board))
 
 
 def cross_validate_models(train: DataFrame, preset: ml.Preset, models: list[str]) -> list[tuple]:
-    """Stratified k-fold accuracy of each model on the given rows (population sd over folds)."""
+    """Stratified k-fold accuracy of each model on the given rows (population sd over folds).
+
+    Every row is scored in its fold, by a model fitted on the ``chosen`` rows of the other folds.
+    """
     if not models:
         return []
     k = preset.cv_folds
-    folded = ml.fold_assignment(train.drop("split"), k).coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = ml.fold_assignment(train.drop("split"), k).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = folded.where("chosen").repartition(1).sortWithinPartitions("test_id").persist(StorageLevel.MEMORY_AND_DISK)
     tasks = [(m, fold) for m in models for fold in range(k)]
 
     def run(task):
         model, fold = task
-        fit = ml.estimator(model, preset).fit(folded.where(F.col("fold") != fold))
+        fit = ml.estimator(model, preset).fit(chosen.where(F.col("fold") != fold))
         return model, ml.accuracy_of(fit.transform(folded.where(F.col("fold") == fold))).first()["accuracy"]
 
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         results = list(pool.map(run, tasks))
+    chosen.unpersist()
     folded.unpersist()
     out = []
     for model in models:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from leaklens.operators import models as ml
 from leaklens.operators import requests as rq
 from leaklens.operators.distributions import density_band
 from leaklens.operators.scoring import ensemble_predict, explain_readings
+from leaklens.plans.training import cross_validate_models, training_rows
 from leaklens.sources.tables import load_requests, load_tests
+from tests.helpers import make_tests
 
 
 def test_models_beat_the_majority(spark, base_models):
@@ -63,3 +68,19 @@ def test_explanations(spark, sf0001):
     rows = [(int(x.request_id), None if x.channel != x.channel or x.channel is None else int(x.channel), x.code,
              None if x.bound != x.bound or x.bound is None else float(x.bound)) for x in got.itertuples(index=False)]
     assert sorted(rows, key=key) == sorted(want, key=key)
+
+
+def test_cross_validation_scores_every_train_row(spark, monkeypatch):
+    tests = make_tests(spark, [{"p1": i % 10 / 2, "p2": 1.0, "p3": 1.0, "p4": 1.0, "verdict": "NOK" if i % 10 > 6 else "OK"} for i in range(400)])
+    rows, scored, measure = training_rows(tests, "base", fit_rows=100), [], ml.accuracy_of
+
+    def counted(scores):
+        scored.extend(r.test_id for r in scores.select("test_id").collect())
+        return measure(scores)
+
+    monkeypatch.setattr(ml, "accuracy_of", counted)
+    small = replace(rows.preset, forest_trees=3, forest_depth=2)
+    ((_, _, k, mean, _),) = cross_validate_models(rows.train, small, ["forest"])
+    assert rows.fit.count() < 200 < rows.n_train
+    assert len(scored) == len(set(scored)) == rows.n_train
+    assert k == small.cv_folds and mean > 0.9
