@@ -42,7 +42,7 @@ def model_folder(spark: SparkSession, tests_path: str) -> str:
     return shared_path(spark, "models", data_key(spark, tests_path))
 
 
-METRICS = "preset string, model string, n_train bigint, n_test bigint, accuracy double, majority double"
+METRICS = "preset string, model string, n_train bigint, n_test bigint, accuracy double, majority double, n_fit bigint"
 IMPORTANCE = "preset string, model string, feature string, importance double"
 CV = "preset string, model string, k int, mean_accuracy double, sd_accuracy double"
 
@@ -75,15 +75,18 @@ def training_rows(tests: DataFrame, preset_name: str, fit_rows: int = FIT_ROWS)
     scaler = ml.scaling_statistics(split)
     rows = ml.with_label(ml.apply_scaling(split, scaler))
     chosen = F.pmod(F.xxhash64(F.lit(ml.SEED), F.lit(2), F.col("test_id")), F.lit(1 << 20)) < F.lit(float(fit_rows) / n_train * (1 << 20))
-    # The bounded sample fits one task, which spares hundreds of small shuffles.
     train = rows.where(F.col("split") == "train").withColumn("chosen", chosen)
-    fit = train.where("chosen").coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+    # The bounded sample fits one task, which spares hundreds of small shuffles; all tasks pick their share of it.
+    fit = train.where("chosen").repartition(1).sortWithinPartitions("test_id").persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     return TrainingRows(preset, scaler, train, fit, test, n_train)
 
 
 def fit_model(rows: TrainingRows, model: str, target: str) -> tuple[tuple, list[tuple]]:
-    """Fit one model, save it at ``target`` and return its metrics and feature importances."""
+    """Fit one model, save it at ``target`` and return its metrics and feature importances.
+
+    Of the ``n_train`` train rows the model saw ``n_fit``.
+    """
     fitted = ml.estimator(model, rows.preset).fit(rows.fit)
     fitted.write().save(target)
     acc = ml.accuracy_of(fitted.transform(rows.test)).first()
@@ -91,7 +94,7 @@ def fit_model(rows: TrainingRows, model: str, target: str) -> tuple[tuple, list[
     if model in ("forest", "boosted"):
         weights = fitted.stages[-1].featureImportances.toArray().tolist()
         imp = [(rows.preset.name, model, f, float(v)) for f, v in zip(ml.FEATURES, weights)]
-    return (rows.preset.name, model, rows.n_train, acc["n"], acc["accuracy"], acc["majority"]), imp
+    return (rows.preset.name, model, rows.n_train, acc["n"], acc["accuracy"], acc["majority"], rows.fit.count()), imp
 
 
 def train_preset(tests: DataFrame, preset_name: str, folder: str) -> str | None:

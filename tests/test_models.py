@@ -11,7 +11,8 @@ from leaklens.operators import models as ml
 from leaklens.operators import requests as rq
 from leaklens.operators.distributions import density_band
 from leaklens.operators.scoring import ensemble_predict, explain_readings
-from leaklens.plans.training import cross_validate_models, training_rows
+from leaklens.plans.training import METRICS, cross_validate_models, fit_model, training_rows
+from leaklens.session import new_run_path
 from leaklens.sources.tables import load_requests, load_tests
 from tests.helpers import make_tests
 
@@ -84,3 +85,12 @@ def test_cross_validation_scores_every_train_row(spark, monkeypatch):
     assert rows.fit.count() < 200 < rows.n_train
     assert len(scored) == len(set(scored)) == rows.n_train
     assert k == small.cv_folds and mean > 0.9
+
+
+def test_metrics_tell_how_many_rows_were_fitted(spark):
+    tests = make_tests(spark, [{"p1": i % 10 / 2, "p2": 1.0, "p3": 1.0, "p4": 1.0, "verdict": "NOK" if i % 10 > 6 else "OK"} for i in range(400)])
+    rows = training_rows(tests, "base", fit_rows=100)
+    rows.preset = replace(rows.preset, forest_trees=3, forest_depth=2)
+    metrics, _ = fit_model(rows, "forest", new_run_path(spark, "fit-test"))
+    got = spark.createDataFrame([metrics], METRICS).first()
+    assert got.n_train == rows.n_train and got.n_fit == rows.train.where("chosen").count() < 200
