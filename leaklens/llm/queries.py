@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from leaklens.llm.credentials import credential_spans, span_text
 from leaklens.llm.exact_copies import exact_copies, one_spaced
 from leaklens.llm.language import identify_languages, learn_languages
+from leaklens.llm.manifest import proofs, row_digest
 from leaklens.llm.mixing import mixture
 from leaklens.llm.neighbours import nearest
 from leaklens.llm.packing import cut_pieces, pack
@@ -93,3 +95,16 @@ def distinct_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without the passages of earlier documents, with a digest of it."""
     left = without_repeated_passages(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_proofs(docs: DataFrame, width: int = 16) -> DataFrame:
+    """The manifest of ``docs``, and a proof for each; every fifth text is checked in lower case, so its proof must fail."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    claim = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, row_digest(*fields, lower))
+    return proofs(docs, row_digest(*fields, "text"), claim, width=width)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents with a proof for each."""
+    return manifest_proofs(read_table(spark, data_dir, "documents"))
