@@ -15,6 +15,7 @@ from leaklens.llm.manifest import proofs, row_digest
 from leaklens.llm.mixing import mixture
 from leaklens.llm.neighbours import nearest
 from leaklens.llm.packing import cut_pieces, pack
+from leaklens.llm.phrases import top_collocations
 from leaklens.llm.repeated_lines import without_repeated_lines
 from leaklens.llm.repeated_passages import without_repeated_passages
 from leaklens.llm.similar_texts import similar_texts
@@ -108,3 +109,8 @@ def manifest_proofs(docs: DataFrame, width: int = 16) -> DataFrame:
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of all documents with a proof for each."""
     return manifest_proofs(read_table(spark, data_dir, "documents"))
+
+
+def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return top_collocations(read_table(spark, data_dir, "documents"))
