@@ -21,6 +21,7 @@ from leaklens.llm.repeated_passages import without_repeated_passages
 from leaklens.llm.similar_texts import similar_texts
 from leaklens.llm.token_files import read_token_files, write_token_files
 from leaklens.llm.tokens import tokenizer_file
+from leaklens.llm.web_pages import page_texts
 from leaklens.session import new_run_path
 from leaklens.sources.tables import read_table
 
@@ -114,3 +115,9 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of every language."""
     return top_collocations(read_table(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    texts = page_texts(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
