@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -61,13 +62,20 @@ def _named(marks: str) -> bool:
     return any(not re.match("(has|with|no|without)[-_]", m) and NAMES & set(re.split("[-_]", m)) for m in marks.lower().split())
 
 
+def _hash(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
 class Page(HTMLParser):
-    """The elements of a page in order: ``tag``, ``marks``, ``parent`` and ``end`` (the first element behind its subtree)."""
+    """The elements of a page in order: ``tag``, ``marks`` (class, id and role) and ``parent``."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.tag, self.marks, self.parent, self.end = [""], [""], [0], [0]
-        self.open = [0]
+        self.tag, self.marks, self.parent = [""], [""], [0]
+        self.open, self.opened = [0], Counter()
+        #: The texts and subtree hashes directly in every element, and the hash of its subtree (0 without text).
+        self.parts: list[list[str]] = [[]]
+        self.full = [0]
         #: (element, text), and (element, None) where a block begins or ends.
         self.flow: list[tuple[int, str | None]] = []
         self.feed(html)
@@ -77,15 +85,20 @@ class Page(HTMLParser):
         self._close_from(0)
 
     def _close_from(self, depth: int) -> None:
-        for i in self.open[depth:]:
-            self.end[i] = len(self.tag)
-            if self.tag[i] not in INLINE:
+        for i in reversed(self.open[depth:]):
+            tag = self.tag[i]
+            self.opened[tag] -= 1
+            if tag not in INLINE:
                 self.flow.append((i, None))
+            if self.parts[i]:
+                self.full[i] = _hash("box", tag, self.marks[i], *self.parts[i])
+                self.parts[self.parent[i]].append(str(self.full[i]))
+                self.parts[i] = []
         del self.open[depth:]
 
     def _innermost(self, tags, stop=frozenset()) -> int:
         """The depth of the innermost open element with one of ``tags``, 0 if there is none before one of ``stop``."""
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1 if any(self.opened[t] for t in tags) else 0, 0, -1):
             tag = self.tag[self.open[depth]]
             if tag in tags:
                 return depth
@@ -102,13 +115,15 @@ class Page(HTMLParser):
         self.tag.append(tag)
         self.marks.append(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v) if attrs else "")
         self.parent.append(self.open[-1])
-        self.end.append(i + 1)
+        self.parts.append([])
+        self.full.append(0)
         if tag == "br":
             self.flow.append((i, " "))
         elif tag not in INLINE:
             self.flow.append((i, None))
         if tag not in VOID:
             self.open.append(i)
+            self.opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -119,6 +134,8 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.flow.append((self.open[-1], data))
+        if words := " ".join(data.split()):
+            self.parts[self.open[-1]].append(words)
 
     def furniture(self) -> list[bool]:
         """Which elements are no main text by their tag or name, or lie within such an element."""
@@ -143,18 +160,10 @@ class Page(HTMLParser):
         return place
 
 
-def _hash(*parts: str) -> int:
-    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
-
-
 def subtree_hashes(page: Page, place: list[int]) -> dict[int, int]:
     """The hash of every element subtree that a template may have made, by element."""
     found, within = {}, [set() for _ in page.tag]
     some_article = any(p == 1 for p in place)
-    texts = [[] for _ in page.tag]
-    for i, text in page.flow:
-        if text:
-            texts[i].append(text)
     for i in range(len(page.tag) - 1, 0, -1):
         tag, parent = page.tag[i], page.parent[i]
         beside = some_article and place[i] == 0
@@ -163,11 +172,8 @@ def subtree_hashes(page: Page, place: list[int]) -> dict[int, int]:
             within[parent].add(frame)
             if tag not in SILENT:
                 found[i] = frame
-        elif tag in BOXES and place[i] != -1:
-            own = range(i, page.end[i])
-            words = " ".join("".join(t for j in own for t in texts[j]).split())
-            if words:
-                found[i] = _hash("box", tag, page.marks[i], words)
+        elif tag in BOXES and place[i] != -1 and page.full[i]:
+            found[i] = page.full[i]
     return found
 
 
