@@ -28,10 +28,22 @@ NONE = -1
 RELATION = "slice bigint, lang string, codes binary"
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Codes as bytes, all first ones before all second ones, compressed: most codes are small."""
+    planes = np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return len(codes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view("<i4").ravel()
+
+
 def _relation(slice_id: int, lang: str, codes: np.ndarray, names: list[str]) -> pa.RecordBatch:
     """One row with the occurrences of a slice; neighbouring empty positions are one."""
     empty = codes == NONE
-    own = codes[~(empty & np.r_[False, empty[:-1]])].astype("<i4").tobytes()
+    own = _packed(codes[~(empty & np.r_[False, empty[:-1]])])
     nulls = [pa.nulls(1, t) for t in (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64())]
     return pa.record_batch([pa.array([slice_id]), pa.array([lang]), pa.array([own], pa.binary()), *nulls], names)
 
@@ -79,7 +91,7 @@ def _longer(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.Record
     """
     for batch in batches:
         for slice_id, lang, codes, frequent in zip(*(batch.column(c) for c in ("slice", "lang", "codes", "frequent")), strict=True):
-            codes, frequent = np.frombuffer(codes.as_buffer(), "<i4"), frequent.values
+            codes, frequent = _unpacked(codes.as_py()), frequent.values
             code, phrase = frequent.field("code").to_numpy(), frequent.field("id").to_numpy()
             known = np.full(max(codes.max(initial=0), code.max(initial=0)) + 2, NONE)  # the last one is for NONE
             known[code] = np.arange(len(code))
