@@ -30,14 +30,18 @@ def outcome_expr(verdict: str = "verdict", audit: str = "audit_verdict") -> Colu
     )
 
 
-def audit_population(tests: DataFrame) -> DataFrame:
-    """Tests of the audit sheet, or of the default sheet when there is none.
+def audit_sheet(tests: DataFrame) -> Column:
+    """The name of the audit sheet, or of the default sheet when there is none.
 
     The choice is a scalar ``EXISTS`` subquery evaluated once, not a join.
     """
     has_audit = tests.where(F.col("sheet") == AUDIT_SHEET).select(F.lit(1)).exists()
-    chosen = F.when(has_audit, F.lit(AUDIT_SHEET)).otherwise(F.lit(DEFAULT_SHEET))
-    return tests.where(F.col("sheet") == chosen)
+    return F.when(has_audit, F.lit(AUDIT_SHEET)).otherwise(F.lit(DEFAULT_SHEET))
+
+
+def audit_population(tests: DataFrame) -> DataFrame:
+    """Tests of the audit sheet, or of the default sheet when there is none."""
+    return tests.where(F.col("sheet") == audit_sheet(tests))
 
 
 def _outcome_counts(population: DataFrame) -> DataFrame:

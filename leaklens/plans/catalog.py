@@ -17,17 +17,20 @@ from leaklens.operators import anomalies as an
 from leaklens.operators import bands as bd
 from leaklens.operators import distributions as dist
 from leaklens.operators import ingest as ing
+from leaklens.operators import level_shifts as ls
+from leaklens.operators import lookback as lb
 from leaklens.operators import models as mdl
 from leaklens.operators import notes as nt
 from leaklens.operators import requests as rq
 from leaklens.operators import scoring as sc
 from leaklens.operators import readings as rd
+from leaklens.operators import summaries as sm
 from leaklens.operators import yields as yl
 from leaklens.session import new_run_path, shared_path
 from leaklens.plans import jobs, reports as rp, training
 from leaklens.sources.export import export_tests
 from leaklens.sources.workbook import current_cells, scan_files
-from leaklens.streaming import monitor, scoring as st
+from leaklens.streaming import final_rates, monitor, scoring as st, sessions
 from leaklens.sources.tables import REQUESTS, TESTS, WORKBOOKS, load_cells, load_exports, load_requests, load_tests, read_table, table_path
 
 
@@ -111,6 +114,12 @@ def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return yl.approx_channel_quantiles(load_tests(spark, data_dir))
 
 
+def period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading quantiles of months, years and all time, from stored daily summaries."""
+    summaries = jobs.store_summaries(load_tests(spark, data_dir), stored_tables(spark, data_dir))
+    return sm.period_quantiles(summaries)
+
+
 def pass_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.pass_baseline(load_tests(spark, data_dir))
 
@@ -135,6 +144,11 @@ def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.channel_drift(load_tests(spark, data_dir))
 
 
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long a channel's passing readings moved to another level."""
+    return ls.level_shifts(load_tests(spark, data_dir))
+
+
 def channel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.channel_correlation(load_tests(spark, data_dir))
 
@@ -197,6 +211,11 @@ def outcome_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- failure notes -----------------------------------------------------------------
 
+def audit_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the line had said about every audited unit before its audit."""
+    return lb.audit_lookback(load_tests(spark, data_dir))
+
+
 def top_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return nt.top_failure_reasons(load_tests(spark, data_dir))
 
@@ -523,6 +542,20 @@ def station_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.station_hours(spark, out)
 
 
+def station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all requests and show when each station was at work."""
+    out = new_run_path(spark, "station_sessions")
+    sessions.watch_sessions(spark, table_path(data_dir, REQUESTS), out).awaitTermination()
+    return sessions.station_sessions(spark, out)
+
+
+def station_final_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all requests and report each station's out-of-band rate over sliding hours."""
+    out = new_run_path(spark, "station_final_rates")
+    final_rates.watch_rates(spark, table_path(data_dir, REQUESTS), dist.density_band(load_tests(spark, data_dir)), out).awaitTermination()
+    return final_rates.final_rates(spark, out, ended=True)
+
+
 # -- report bundles -------------------------------------------------------------------
 
 def _report_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from leaklens.operators import yields as yl
 from leaklens.operators.readings import channel_readings
 from leaklens.operators.rejects import upload_rejects
 from leaklens.operators.scoring import history_scoring
+from leaklens.operators.summaries import daily_summaries
 from leaklens.plans.reports import bundle, to_long
 from leaklens.sources.records import record_history, record_ingest
 from leaklens.sources.store import read_current, write_version
@@ -154,3 +155,8 @@ def validate_requests(requests: DataFrame, folder: str) -> DataFrame:
 def current_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The test table that the last upload, merge or record load stored; every analysis can read it."""
     return read_current(spark, f"{folder.rstrip('/')}/tests")
+
+
+def store_summaries(tests: DataFrame, folder: str) -> DataFrame:
+    """Store the daily summaries of all tests; questions about periods read them instead of the tests."""
+    return _store(daily_summaries(tests), folder, "daily_summaries")
