@@ -26,6 +26,7 @@ from leaklens.functions.text import (
     with_parsed_date,
     with_parsed_reading,
 )
+from leaklens.operators.ordered import running_totals
 
 SHEET_KEY = ["workbook", "sheet"]
 ROW_KEY = ["workbook", "sheet", "sheet_index", "row_index"]
@@ -175,15 +176,10 @@ def add_sequence(rows: DataFrame, name: str = "seq", group: tuple[str, ...] = ("
 
     Rows are ranked within their group (a sheet, bounded by the workbook
     format), and each group's offset is a running sum over the per-group row
-    counts -- one row per group -- so no step sorts the whole table in one task.
+    counts, one row per group, so no task sorts all rows or all groups.
     """
     sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    # one row per group
-    offsets = sizes.select(
-        *group,
-        F.coalesce(F.sum("_rows").over(Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
+    offsets = running_totals(sizes, group, ["_rows"]).select(*group, (F.col("_rows_so_far") - F.col("_rows")).alias("_offset"))
     local = rows.withColumn("_local", F.row_number().over(Window.partitionBy(*group).orderBy(order)) - 1)
     return local.join(offsets, list(group)).withColumn(
         name, (F.col("_offset") + F.col("_local")).cast("bigint")

@@ -83,3 +83,19 @@ def positioned(
             "prev", F.when(F.col("_local") == 0, F.col("_prev_last")).otherwise(F.col("_lag"))
         ).drop("_lag", "_prev_last")
     return out.drop("_bucket", "_local", "_offset")
+
+
+def running_totals(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_so_far`` for every column: its sum over all rows up to this one by ``order``, a unique key.
+
+    Only the sums of each range of rows are brought together.
+    """
+    shared_root(rows.sparkSession)
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    own, before = Window.partitionBy("_range").orderBy(*order), Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_range").agg(*[F.sum(c).alias(c) for c in columns])
+    # one row per range
+    starts = sums.select("_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in columns])
+    out = ranged.withColumns({f"{c}_so_far": F.sum(c).over(own) for c in columns}).join(F.broadcast(starts), "_range")
+    return out.withColumns({f"{c}_so_far": F.col(f"{c}_so_far") + F.col(f"_before_{c}") for c in columns}).select(
+        *rows.columns, *[f"{c}_so_far" for c in columns])

@@ -22,13 +22,21 @@ def request_features(requests: DataFrame) -> DataFrame:
     })
 
 
-def ensemble_predict(requests: DataFrame, version: str, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+def ensemble_predict(requests: DataFrame, version: str | None, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Each model's vote and top probability, and the majority decision.
 
     OK needs a strict majority of the models, so a tie is NOK; confidence
-    is the winning side's share of the votes.
+    is the winning side's share of the votes.  Without models (``version`` is
+    None: there were too few tests to train any) the requests are kept, and all
+    that models would say about them is null.
     """
     spark = requests.sparkSession
+    if version is None:
+        unknown = {"label": "string", "prob": "double"}
+        return requests.select(
+            *keep, *[F.lit(None).cast(t).alias(f"{m}_{part}") for part, t in unknown.items() for m in ml.MODELS],
+            F.lit(None).cast("int").alias("votes_ok"), F.lit(0).alias("n_models"),
+            F.lit(None).cast("string").alias("prediction"), F.lit(None).cast("double").alias("confidence"))
     scaler = spark.read.parquet(f"{version}/scaler")
     # The models read nulls as 0; what is kept of a request stays as it came.
     kept = requests.withColumn("_kept", F.struct(*keep))
@@ -61,10 +69,7 @@ def history_scoring(tests: DataFrame, version: str | None) -> DataFrame:
     readings = {f"p{n}": F.when(F.col("_valid"), F.col(f"p{n}")) for n in CHANNELS}
     rows = tests.withColumn("_valid", valid_expr()).withColumns(readings)
     kept = ("test_id", "verdict", "audit_verdict", "_valid")
-    if version is None:
-        scored = rows.select(*kept, F.lit(None).cast("string").alias("prediction"), F.lit(None).cast("double").alias("confidence"))
-    else:
-        scored = ensemble_predict(rows, version, keep=kept)
+    scored = ensemble_predict(rows, version, keep=kept)
     prediction = F.when(F.col("_valid"), F.col("prediction"))
     escape = (F.col("verdict") == "OK") & (prediction == "NOK")
     return scored.select(
@@ -92,3 +97,17 @@ def explain_readings(requests: DataFrame, bands: DataFrame) -> DataFrame:
         "request_id", F.lit(None).cast("int").alias("channel"), F.lit("in_range").alias("code"),
         F.lit(None).cast("double").alias("bound"))
     return marked.select("request_id", F.col("channel").cast("int"), "code", "bound").unionByName(calm)
+
+
+def model_backtest(later: DataFrame, version: str | None) -> DataFrame:
+    """How the models judge tests that came after those they were fitted on, by calendar month."""
+    if version is None:
+        later = later.limit(0)
+    labels = ml.feature_table(later, ("base",)).select("test_id", "label")
+    scored = ensemble_predict(later, version, keep=("test_id", "tested_at")).join(labels, "test_id")
+    fails, caught = F.col("label") == 0, F.col("prediction") == "NOK"
+    months = scored.groupBy(F.date_format("tested_at", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(fails).alias("fails"),
+        F.count_if(fails & caught).alias("caught"), F.count_if(~fails & caught).alias("false_alarms"))
+    right = F.col("caught") + F.col("n") - F.col("fails") - F.col("false_alarms")
+    return months.withColumn("accuracy", right / F.col("n"))

@@ -25,12 +25,13 @@ from leaklens.operators import requests as rq
 from leaklens.operators import scoring as sc
 from leaklens.operators import readings as rd
 from leaklens.operators import summaries as sm
+from leaklens.operators import uploads as up
 from leaklens.operators import yields as yl
 from leaklens.session import new_run_path, shared_path
 from leaklens.plans import jobs, reports as rp, training
 from leaklens.sources.export import export_tests
 from leaklens.sources.workbook import current_cells, scan_files
-from leaklens.streaming import final_rates, monitor, scoring as st, sessions
+from leaklens.streaming import final_rates, monitor, scoring as st, sessions, uploads
 from leaklens.sources.tables import REQUESTS, TESTS, WORKBOOKS, load_cells, load_exports, load_requests, load_tests, read_table, table_path
 
 
@@ -366,6 +367,48 @@ def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.list_rejects(load_cells(spark, data_dir), stored_tables(spark, data_dir))
 
 
+def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new version of a workbook changed against the version before."""
+    return up.upload_changes(*jobs.read_uploads(read_table(spark, data_dir, WORKBOOKS), stored_tables(spark, data_dir)))
+
+
+def upload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that hold largely the same tests, whatever their paths."""
+    _, tests = jobs.read_uploads(read_table(spark, data_dir, WORKBOOKS), stored_tables(spark, data_dir))
+    return up.upload_overlap(tests)
+
+
+def upload_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge workbook files into the current test table as they arrive, and log what each changed."""
+    out, first = new_run_path(spark, "upload_log"), load_tests(spark, data_dir)
+    uploads.watch_uploads(spark, table_path(data_dir, WORKBOOKS), out).awaitTermination()
+    jobs.merge_upload(first, current_cells(uploads.arrived_cells(spark, out)), stored_tables(spark, data_dir))
+    return uploads.upload_log(spark, out, first)
+
+
+def channel_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's condition on the current test table, newest uploads included."""
+    folder = stored_tables(spark, data_dir)
+    jobs.upload_refresh(read_table(spark, data_dir, WORKBOOKS), load_tests(spark, data_dir), folder)
+    return jobs.channel_condition(jobs.current_tests(spark, folder))
+
+
+#: Alarm rules as users typed them; the last three cannot be used.
+RULES = {
+    "low3": "p3 < 1.5 AND verdict = 'OK'",
+    "missed": "audit_verdict = 'NOK' and not Verdict = 'NOK'",
+    "range1": "(p1 < 0 OR p1 > 3.5) AND note IS NULL",
+    "column": "p5 > 1",
+    "kind": "p1 > 'high'",
+    "cut": "verdict = 'OK' AND",
+}
+
+
+def alarm_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check all stored tests against the users' alarm rules and refuse bad ones with a reason."""
+    return jobs.raise_alarms(load_tests(spark, data_dir), RULES, stored_tables(spark, data_dir))
+
+
 # -- document-store records, export and stored-table hygiene -----------------------
 
 def record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,6 +550,17 @@ def history_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_history(load_tests(spark, data_dir), _base_models(spark, data_dir), stored_tables(spark, data_dir))
 
 
+#: Tests from this time on measure the models that were fitted on all earlier ones.
+BACKTEST_FROM = dt.datetime(2025, 1, 1)
+
+
+def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the base models on earlier tests and measure them month by month on later ones."""
+    tests, cutoff = load_tests(spark, data_dir), F.lit(BACKTEST_FROM).cast("timestamp_ntz")
+    version = training.train_preset(tests.where(F.col("tested_at") < cutoff), "base", new_run_path(spark, "backtest"), checked=False)
+    return sc.model_backtest(tests.where(F.col("tested_at") >= cutoff), version)
+
+
 def explain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = rq.valid_requests(load_requests(spark, data_dir)).where(F.coalesce(F.col("explain"), F.lit(False)))
     return sc.explain_readings(requests, dist.density_band(load_tests(spark, data_dir)))

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from leaklens import CHANNELS
 from leaklens.operators import agreement as ag
+from leaklens.operators import distributions as dist
 from leaklens.operators import ingest as ing
 from leaklens.operators import requests as rq
 from leaklens.operators import yields as yl
 from leaklens.operators.readings import channel_readings
 from leaklens.operators.rejects import upload_rejects
+from leaklens.operators.rules import BadRule, rule_alarms, rule_condition
 from leaklens.operators.scoring import history_scoring
 from leaklens.operators.summaries import daily_summaries
+from leaklens.operators.uploads import file_tests
 from leaklens.plans.reports import bundle, to_long
 from leaklens.sources.records import record_history, record_ingest
 from leaklens.sources.store import read_current, write_version
@@ -141,8 +144,8 @@ def record_channel_yield(exports: DataFrame, folder: str) -> DataFrame:
 
 
 def repeated_test_rows(raw: DataFrame, folder: str) -> DataFrame:
-    """Test ids loaded more than once; the de-duplicated table is stored alongside."""
-    write_version(distinct_tests(raw), f"{folder.rstrip('/')}/tests")
+    """Test ids loaded more than once; the table without copies is stored alongside, the current tests stay as they are."""
+    write_version(distinct_tests(raw), f"{folder.rstrip('/')}/distinct_tests")
     return raw.groupBy("test_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
@@ -160,3 +163,31 @@ def current_tests(spark: SparkSession, folder: str) -> DataFrame:
 def store_summaries(tests: DataFrame, folder: str) -> DataFrame:
     """Store the daily summaries of all tests; questions about periods read them instead of the tests."""
     return _store(daily_summaries(tests), folder, "daily_summaries")
+
+
+def read_uploads(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Decode all uploaded files once and store their cells and tests, each file by itself."""
+    scanned = _store(scan_files(files), folder, "uploaded_cells")
+    return scanned, _store(file_tests(scanned), folder, "uploaded_tests")
+
+
+def raise_alarms(tests: DataFrame, rules: dict[str, str], folder: str) -> DataFrame:
+    """Check all tests against the rules, store every alarm, and report each rule: accepted or refused, and why."""
+    spark, conditions, refused = tests.sparkSession, {}, {}
+    for name, text in rules.items():
+        try:
+            conditions[name] = rule_condition(text, tests.schema)
+        except BadRule as bad:
+            refused[name] = str(bad)
+    counts = _store(rule_alarms(tests, conditions), folder, "alarms").groupBy("rule").agg(F.count(F.lit(1)).alias("alarms"))
+    report = spark.createDataFrame([(name, name in conditions, refused.get(name)) for name in rules], "rule string, accepted boolean, reason string")
+    alarms = F.when(F.col("accepted"), F.coalesce("alarms", F.lit(0)))
+    return report.join(counts, "rule", "left").select("rule", "accepted", alarms.alias("alarms"), "reason")
+
+
+def channel_condition(tests: DataFrame) -> DataFrame:
+    """Each channel's health with its dense passing band and the result of the normality test."""
+    health = dist.channel_health(tests).select("channel", "score", "risk")
+    bands = dist.density_band(tests).select("channel", "mode", "lo", "hi")
+    normal = dist.normality_test(tests).select("channel", "p", "is_normal")
+    return health.join(bands, "channel", "left").join(normal, "channel", "left")

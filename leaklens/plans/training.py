@@ -57,6 +57,12 @@ class TrainingRows:
     fit: DataFrame
     test: DataFrame
     n_train: int
+    split: DataFrame
+
+    def release(self) -> None:
+        """Free what was kept for the fits."""
+        for rows in (self.fit, self.test, self.split):
+            rows.unpersist()
 
 
 def training_rows(tests: DataFrame, preset_name: str, fit_rows: int = FIT_ROWS) -> TrainingRows | None:
@@ -79,7 +85,7 @@ def training_rows(tests: DataFrame, preset_name: str, fit_rows: int = FIT_ROWS)
     # The bounded sample fits one task, which spares hundreds of small shuffles; all tasks pick their share of it.
     fit = train.where("chosen").repartition(1).sortWithinPartitions("test_id").persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
-    return TrainingRows(preset, scaler, train, fit, test, n_train)
+    return TrainingRows(preset, scaler, train, fit, test, n_train, split)
 
 
 def fit_model(rows: TrainingRows, model: str, target: str) -> tuple[tuple, list[tuple]]:
@@ -97,10 +103,11 @@ def fit_model(rows: TrainingRows, model: str, target: str) -> tuple[tuple, list[
     return (rows.preset.name, model, rows.n_train, acc["n"], acc["accuracy"], acc["majority"], rows.fit.count()), imp
 
 
-def train_preset(tests: DataFrame, preset_name: str, folder: str) -> str | None:
+def train_preset(tests: DataFrame, preset_name: str, folder: str, checked: bool = True) -> str | None:
     """Fit the three models of a preset and save everything; returns the version path.
 
-    Returns None when the preset refuses to split.
+    Returns None when the preset refuses to split.  Unless ``checked``, the models are not
+    cross-validated: scoring needs no such figures.
     """
     spark = tests.sparkSession
     rows = training_rows(tests, preset_name)
@@ -117,7 +124,8 @@ def train_preset(tests: DataFrame, preset_name: str, folder: str) -> str | None:
     spark.createDataFrame([row for _, imp in fitted for row in imp], IMPORTANCE).write.parquet(f"{version}/importance")
     board = leaderboard(metrics)
     board.write.parquet(f"{version}/leaderboard")
-    cv_rows = cross_validate_models(rows.train, rows.preset, checked_models(rows.preset, board))
+    cv_rows = cross_validate_models(rows.train, rows.preset, checked_models(rows.preset, board)) if checked else []
+    rows.release()
     spark.createDataFrame(cv_rows, CV).write.parquet(f"{version}/cv")
     _write_text(spark, f"{folder.rstrip('/')}/{preset_name}/{POINTER}", version.rsplit("/", 1)[1])
     return version
@@ -155,6 +163,7 @@ def ensure_models(tests: DataFrame, tests_path: str, preset_name: str, models: t
     if missing:
         with ThreadPoolExecutor(max_workers=len(missing)) as pool:
             list(pool.map(make, missing))
+        rows.release()
     return [current_path(spark, roots[m]) for m in models]
 
 
@@ -213,7 +222,7 @@ def ensure_trained(spark: SparkSession, tests: DataFrame, tests_path: str, prese
     folder = model_folder(spark, tests_path)
     version = current_version(spark, folder, preset)
     if version is None:
-        version = train_preset(tests, preset, folder)
+        version = train_preset(tests, preset, folder, checked=False)
     return version
 
 

@@ -33,7 +33,7 @@ REQUEST_SCHEMA = (
 LOG_COLUMNS = ("request_id", "station", "ts", "p1", "p2", "p3", "p4", "prediction", "confidence")
 
 
-def _batch_writer(version: str, bands: DataFrame, out: str):
+def _batch_writer(version: str | None, bands: DataFrame, out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         target = f"batch={batch_id}"
@@ -61,7 +61,7 @@ def file_stream(spark: SparkSession, source: str, schema: str, files_per_trigger
     return reader.option("pathGlobFilter", path.getName()).parquet(str(path.getParent()))
 
 
-def score_stream(spark: SparkSession, source: str, version: str, bands: DataFrame, out: str,
+def score_stream(spark: SparkSession, source: str, version: str | None, bands: DataFrame, out: str,
                  files_per_trigger: int = 1):
     """Start the scoring stream over the request files in ``source``; returns the query."""
     stream = file_stream(spark, source, REQUEST_SCHEMA, files_per_trigger).dropDuplicates(["request_id"])
@@ -133,7 +133,6 @@ def recent_predictions_stream(spark: SparkSession, log_path: str, out: str, reta
 
 def latest_snapshots(spark: SparkSession, out: str) -> DataFrame:
     """The last emitted top list of every station."""
-    snaps = spark.read.parquet(f"{out}/snapshots").drop("batch")
     snaps = spark.read.parquet(f"{out}/snapshots")
     last = snaps.groupBy("station").agg(F.max("batch").alias("batch"))
     return snaps.join(last, ["station", "batch"]).select("station", "rank", "request_id", "ts", "prediction",
