@@ -62,27 +62,12 @@ def normal_quantile(p: Column) -> Column:
     return F.when(p < p_low, tail(q_lo)).when(p > 1 - p_low, -tail(q_hi)).otherwise(central)
 
 
-def normal_upper_tail(z: Column) -> Column:
-    """P(Z > z) for a standard normal Z, via the complementary error function.
+def with_upper_tail(df: DataFrame, z: str, out: str) -> DataFrame:
+    """Add ``out`` = P(Z > z) for a standard normal Z and column ``z``, computing each intermediate once per row.
 
     Uses the Chebyshev fit of erfc from Numerical Recipes (fractional error
     below 1.2e-7 everywhere).
     """
-    x = z / F.lit(math.sqrt(2.0))
-    ax = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * ax)
-    poly = (
-        -ax * ax - 1.26551223
-        + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (-0.18628806 + t * (0.27886807
-        + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223 + t * 0.17087277))))))))
-    )
-    erfc_ax = t * F.exp(poly)
-    erfc_x = F.when(x >= 0, erfc_ax).otherwise(F.lit(2.0) - erfc_ax)
-    return F.lit(0.5) * erfc_x
-
-
-def with_upper_tail(df: DataFrame, z: str, out: str) -> DataFrame:
-    """Add ``out`` = P(Z > z) for column ``z``, computing each intermediate once per row."""
     ax = f"_{out}_ax"
     t = f"_{out}_t"
     staged = df.withColumn(ax, F.abs(F.col(z)) / F.lit(math.sqrt(2.0))).withColumn(

@@ -150,7 +150,7 @@ def normality_test(tests: DataFrame, calibrated_max: int = 5000, chunk: int = 1
     pieces of at most ``chunk`` ranks and spread over tasks before the ranks
     are expanded, so a reading repeated millions of times is not expanded in
     one task.  The expected normal order statistics and weights are column
-    expressions of (rank, n); the statistic is two distributed aggregations.
+    expressions of (rank, n); the statistic is one aggregation over the ranks.
     """
     ok = channel_readings(tests, carry=("verdict",), fields=("value",), present_only=True).where(
         F.col("verdict") == "OK"
@@ -181,42 +181,37 @@ def normality_test(tests: DataFrame, calibrated_max: int = 5000, chunk: int = 1
     def m_of(idx):
         return normal_quantile((idx.cast("double") - F.lit(0.375)) / (n_ + F.lit(0.25)))
 
-    # expected normal order statistic of the mirror index, once per rank
-    with_m = (
-        ranked.join(F.broadcast(per_channel.select("channel", "n", "mean")), "channel")
+    # The two ranks at each end have weights of their own (one at each end of five readings or fewer); all
+    # others weigh in proportion to their expected normal order statistic, so one pass gives every sum.
+    own = F.when(F.col("n") > 5, 2).otherwise(1)
+    signed = F.when(F.col("r") <= half, F.col("m")).otherwise(-F.col("m"))
+
+    def end(rank):
+        return F.max(F.when(F.col("r") == rank, F.col("value")))
+
+    sums = (
+        ranked.join(F.broadcast(per_channel), "channel")
         .withColumn("j", j)
         .withColumn("m", F.when(F.col("j") > 0, m_of(F.col("j"))))
+        .groupBy("channel", "n")
+        .agg(
+            F.sum(F.pow(F.col("m"), 2)).alias("summ2"),
+            F.sum(F.pow(F.col("value") - F.col("mean"), 2)).alias("ss"),
+            F.coalesce(F.sum(F.when(F.col("j") > own, signed * F.col("value"))), F.lit(0.0)).alias("inner"),
+            (end(F.col("n")) - end(F.lit(1))).alias("outer1"), (end(F.col("n") - 1) - end(F.lit(2))).alias("outer2"),
+        )
+        .withColumn("m1", m_of(F.lit(1))).withColumn("m2", m_of(F.lit(2))).withColumn("rsn", F.lit(1.0) / F.sqrt(n_))
     )
-    summ = with_m.groupBy("channel").agg(
-        F.sum(F.pow(F.col("m"), 2)).alias("summ2"),
-        F.sum(F.pow(F.col("value") - F.col("mean"), 2)).alias("ss"),
-    )
-    consts = (
-        per_channel.join(summ, "channel")
-        .withColumn("m1", m_of(F.lit(1)))
-        .withColumn("m2", m_of(F.lit(2)))
-        .withColumn("rsn", F.lit(1.0) / F.sqrt(n_))
-    )
-    ss = F.sqrt(F.col("summ2"))
-    consts = consts.withColumn("a1", polynomial(_SW_C1, F.col("rsn")) - F.col("m1") / ss) \
-        .withColumn("a2", -F.col("m2") / ss + polynomial(_SW_C2, F.col("rsn")))
+    root = F.sqrt(F.col("summ2"))
+    sums = sums.withColumn("a1", polynomial(_SW_C1, F.col("rsn")) - F.col("m1") / root) \
+        .withColumn("a2", -F.col("m2") / root + polynomial(_SW_C2, F.col("rsn")))
     m1, m2, a1, a2 = F.col("m1"), F.col("m2"), F.col("a1"), F.col("a2")
     fac = F.when(
         F.col("n") > 5,
         F.sqrt((F.col("summ2") - 2 * m1 * m1 - 2 * m2 * m2) / (F.lit(1.0) - 2 * a1 * a1 - 2 * a2 * a2)),
     ).otherwise(F.sqrt((F.col("summ2") - 2 * m1 * m1) / (F.lit(1.0) - 2 * a1 * a1)))
-    consts = consts.select("channel", "ss", "a1", "a2", fac.alias("fac"))
-    # ``consts`` has one row per channel.
-    weights = with_m.join(F.broadcast(consts), "channel")
-    a_j = (
-        F.when(F.col("j") == 1, F.col("a1"))
-        .when((F.col("j") == 2) & (F.col("n") > 5), F.col("a2"))
-        .otherwise(-F.col("m") / F.col("fac"))
-    )
-    coef = F.when(F.col("j") == 0, F.lit(0.0)).when(F.col("r") <= half, -a_j).otherwise(a_j)
-    w_agg = weights.groupBy("channel", "n", "ss").agg(F.sum(coef * F.col("value")).alias("ax"))
-    w = F.least(F.pow(F.col("ax"), 2) / F.col("ss"), F.lit(1.0))
-    out = w_agg.select("channel", "n", w.alias("w"))
+    ax = a1 * F.col("outer1") + F.when(F.col("n") > 5, a2 * F.col("outer2")).otherwise(F.lit(0.0)) + F.col("inner") / fac
+    out = sums.select("channel", "n", F.least(F.pow(ax, 2) / F.col("ss"), F.lit(1.0)).alias("w"))
     ln_n = F.log(n_)
     small = F.col("n") <= 11
     staged = out.withColumn("_y", F.log(F.lit(1.0) - F.col("w"))).withColumn("_gamma", polynomial(_SW_G, n_))
@@ -234,20 +229,48 @@ def normality_test(tests: DataFrame, calibrated_max: int = 5000, chunk: int = 1
     )
 
 
-def _sequence_fit(tests: DataFrame, order, min_n_slope: int):
-    r = channel_readings(tests, carry=("test_id", "tested_at"), fields=("value",), present_only=True)
-    pos = positioned(r, "channel", order, value="value")
-    return pos.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_slope(F.col("value"), F.col("pos").cast("double")).alias("slope_raw"),
-        F.stddev_pop(F.col("value") - F.col("prev")).alias("volatility"),
+def _sequence_fit(tests: DataFrame, order: list) -> DataFrame:
+    """Per channel, in this order of its readings: ``n``, the slope over the position, and the ``volatility`` of the steps.
+
+    Readings are ranked within ranges of the order.  Each range reduces to a few sums, from
+    which the figures of the whole sequence follow, so no ranked row is kept or joined.
+    """
+    readings = channel_readings(tests, carry=("test_id", "tested_at"), fields=("value",), present_only=True)
+    ranged = readings.repartitionByRange("channel", *order).withColumn("_range", F.spark_partition_id())
+    own = Window.partitionBy("_range", "channel").orderBy(*order)
+    placed = ranged.withColumn("at", (F.row_number().over(own) - 1).cast("double")).withColumn("step", F.col("value") - F.lag("value").over(own))
+    sums = placed.groupBy("channel", "_range").agg(
+        F.count(F.lit(1)).alias("c"), F.avg("value").alias("mean"), F.covar_pop("at", "value").alias("covar"),
+        F.min_by("value", "at").alias("first"), F.max_by("value", "at").alias("last"),
+        F.coalesce(F.sum(F.col("step") * F.col("step")), F.lit(0.0)).alias("step2"),
+    )
+    # one row per channel and range
+    before = Window.partitionBy("channel").orderBy("_range")
+    whole = Window.partitionBy("channel")
+    n = F.sum("c").over(whole)
+    sums = sums.select(
+        "*", n.alias("n"), (F.sum(F.col("c") * F.col("mean")).over(whole) / n).alias("overall"),
+        (F.sum("c").over(before) - F.col("c")).alias("start"), (F.col("first") - F.lag("last").over(before)).alias("border"),
+        F.first("first").over(before).alias("begin"),
+    )
+    middle = F.col("start") + (F.col("c") - 1) / 2 - (F.col("n") - 1) / 2
+    size = F.col("n").cast("double")
+    fit = sums.groupBy("channel", "n").agg(
+        F.sum(F.col("c") * (F.col("covar") + middle * (F.col("mean") - F.col("overall")))).alias("covar"),
+        F.sum(F.col("step2") + F.coalesce(F.col("border") * F.col("border"), F.lit(0.0))).alias("step2"),
+        (F.max_by("last", "start") - F.first("begin")).alias("moved"),
     )
+    steps = F.nullif(size - 1, F.lit(0.0))
+    variance = F.col("step2") / steps - F.pow(F.col("moved") / steps, 2)
+    return fit.select(
+        "channel", "n", F.try_divide(F.col("covar") * 12, size * (size * size - 1)).alias("slope_raw"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("volatility"))
 
 
 def channel_trend(tests: DataFrame) -> DataFrame:
     """Least-squares slope over test time (null dates last) and step volatility."""
     order = [F.col("tested_at").isNull(), F.col("tested_at"), F.col("test_id")]
-    fit = _sequence_fit(tests, order, 11).where(F.col("n") > 10)
+    fit = _sequence_fit(tests, order).where(F.col("n") > 10)
     return fit.select(
         F.col("channel").cast("int"), "n", F.col("slope_raw").alias("slope"),
         F.when(F.col("slope_raw") > 0, "increasing").otherwise("decreasing").alias("trend"),
@@ -257,12 +280,7 @@ def channel_trend(tests: DataFrame) -> DataFrame:
 
 def channel_drift(tests: DataFrame, threshold: float = 0.001) -> DataFrame:
     """Slope of readings in load order; stable below ``threshold`` bar per test."""
-    r = channel_readings(tests, carry=("test_id",), fields=("value",), present_only=True)
-    pos = positioned(r, "channel", [F.col("test_id")])
-    fit = pos.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_slope(F.col("value"), F.col("pos").cast("double")).alias("slope_raw"),
-    )
+    fit = _sequence_fit(tests, [F.col("test_id")])
     slope = F.when(F.col("n") > 10, F.col("slope_raw"))
     drift = (
         F.when((F.col("n") <= 10) | (F.abs(slope) < threshold), "stable")

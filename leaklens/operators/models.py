@@ -45,7 +45,6 @@ class Preset:
     boosted_rate: float = 0.1
     boosted_depth: int = 5
     min_rows: int = 0
-    extra: dict = field(default_factory=dict)
 
 
 PRESETS = {
@@ -178,7 +177,3 @@ def with_label(df: DataFrame) -> DataFrame:
 
 def top_probability(col: str = "probability") -> Column:
     return F.array_max(vector_to_array(F.col(col)))
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

@@ -7,7 +7,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from leaklens.operators.distributions import normality_test
+from leaklens.operators.distributions import channel_drift, channel_trend, normality_test
 from tests.helpers import make_tests
 
 _C1 = (0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056)
@@ -48,3 +48,21 @@ def test_shapiro_wilk_statistic(spark, n):
     assert row["n"] == n
     assert row["w"] == pytest.approx(shapiro_w(vals), rel=1e-8)
     assert row["is_normal"] == (row["p"] > 0.05)
+
+
+@pytest.mark.parametrize("partitions", ["1", "9"])
+def test_slopes_across_ranges(spark, partitions):
+    values = np.round(np.random.default_rng(3).normal(1.0, 0.05, 200), 3).tolist()
+    tests = make_tests(spark, [{"p1": v, "p2": v if i == 7 else None} for i, v in enumerate(values)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        (trend,), drift = channel_trend(tests).collect(), {r.channel: r for r in channel_drift(tests).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    slope = np.polyfit(np.arange(200), values, 1)[0]
+    assert trend.slope == pytest.approx(slope, rel=1e-9) and drift[1].slope == pytest.approx(slope, rel=1e-9)
+    assert trend.volatility == pytest.approx(np.diff(values).std(), rel=1e-9)
+    assert (drift[2].n, drift[2].slope, drift[2].drift) == (1, None, "stable")
