@@ -21,29 +21,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leaklens.llm.arrow_text import SLICE_BYTES
 from leaklens.llm.tokens import encoded
 
 BLOCKS = (
     "part int, block int, first_token bigint, n_tokens bigint, ids array<bigint>, sizes array<int>, "
     "table binary, control binary, data binary"
 )
+#: Ids up to this one are counted in one array.
+COUNTED = 1 << 22
 #: For every control byte, the byte lengths of its four tokens.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(table, control, data) of a run of token ids."""
-    table, code, count = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(table), "<u4")
-    rank[order] = np.arange(len(table))
+    values, code = ids, ids
+    if len(ids) and ids.max() > COUNTED:  # ids of no usual vocabulary are numbered first
+        values, code = np.unique(ids, return_inverse=True)
+    count = np.bincount(code)
+    known = np.flatnonzero(count)
+    order = known[np.argsort(-count[known], kind="stable")]
+    rank = np.empty(len(count), "<u4")
+    rank[order] = np.arange(len(order))
     ranks = rank[code]
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
     quads = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     quads[: len(ids)] = extra
     control = (quads.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    return table[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    table = order if values is ids else values[order]
+    return table.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def decode_ids(table: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -73,7 +81,7 @@ def write_token_files(
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
-        for number, (rows, ends, ids) in enumerate(encoded(batches, "text", shared.value, end_id)):
+        for number, (rows, ends, ids) in enumerate(encoded(batches, "text", shared.value, end_id, SLICE_BYTES)):
             sizes = np.diff(ends, prepend=0)
             row = [part, number, first, len(ids), rows.column("id").to_pylist(), sizes.tolist(), *encode_ids(ids)]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), *[pa.binary()] * 3]

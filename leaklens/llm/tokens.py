@@ -121,11 +121,16 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def encoded(batches: Iterator[pa.RecordBatch], text: str, definition: str, end_id: int) -> Iterator[tuple]:
-    """(rows, ends, ids) per slice of the batches: text ``i`` holds ``ids[ends[i - 1]:ends[i]]``, closed by ``end_id``."""
+def encoded(
+    batches: Iterator[pa.RecordBatch], text: str, definition: str, end_id: int, limit: int = 4 << 20
+) -> Iterator[tuple]:
+    """(rows, ends, ids) per slice of the batches: text ``i`` holds ``ids[ends[i - 1]:ends[i]]``, closed by ``end_id``.
+
+    A slice has about ``limit`` bytes of text: larger ones take more memory and less time.
+    """
     encoder = word_encoder(definition)
     for batch in batches:
-        for rows in text_slices(batch, text, 4 << 20):
+        for rows in text_slices(batch, text, limit):
             sizes, ids = encoder.encode(rows.column(text))
             yield rows, np.cumsum(sizes + 1), np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
             pa.default_memory_pool().release_unused()
