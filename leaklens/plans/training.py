@@ -190,7 +190,8 @@ def cross_validate_models(train: DataFrame, preset: ml.Preset, models: list[str]
         fit = ml.estimator(model, preset).fit(chosen.where(F.col("fold") != fold))
         return model, ml.accuracy_of(fit.transform(folded.where(F.col("fold") == fold))).first()["accuracy"]
 
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+    # Two fits at a time: each keeps its model and plans on the driver until it is scored.
+    with ThreadPoolExecutor(max_workers=2) as pool:
         results = list(pool.map(run, tasks))
     chosen.unpersist()
     folded.unpersist()
