@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from leaklens.operators import anomalies as an
 from leaklens.operators import bands as bd
 from leaklens.operators import models as ml
-from leaklens.plans.reports import channel_report
+from leaklens.plans.reports import channel_report, quality_report
 from leaklens.session import new_run_path
 from leaklens.sources.export import export_tests
 from leaklens.sources.store import current_path
@@ -110,3 +111,43 @@ def test_channel_report_holds_the_yield(spark):
     got = {(r.section, r.key, r.metric): r.value for r in channel_report(tests).collect()}
     assert (got["yield", "1", "ok"], got["yield", "1", "nok"], got["yield", "1", "ok_pct"]) == (2, 1, pytest.approx(200 / 3))
     assert {s for s, _, _ in got} >= {"yield", "ranking", "verdict_stats", "fail_deviation", "intervals", "plausibility"}
+
+
+def test_multi_objective_band_is_the_best_of_all_candidates(spark):
+    # Audited readings: the audit passes those around 1.0 and fails those around 1.4; one false reject, one listed channel.
+    rows = [(0.95, "OK", "OK"), (1.0, "OK", "OK"), (1.02, "OK", None), (1.05, "NOK", "OK"), (1.1, "OK", "OK"),
+            (1.2, "NOK", None), (1.4, "NOK", "NOK"), (1.45, "OK", "NOK")]
+    tests = make_tests(spark, [{"p1": p, "verdict": v, "audit_verdict": a, "failed_channels": [1] if p == 1.4 else []} for p, v, a in rows])
+    values = [p for p, _, _ in rows]
+    mean = sum(values) / 8
+    sd = (sum((p - mean) ** 2 for p in values) / 7) ** 0.5
+    w0 = min(0.2, max(0.05, 0.75 * sd))
+    widest = max(0.05, min(0.3, 1.3 * w0))
+
+    def objective(center, width):
+        def near(chosen):
+            return min(abs(p - center) for p in chosen)
+
+        rejected = near([1.05])
+        terms = [1.5 * math.exp(-0.3 * near([0.95, 1.0, 1.05, 1.1])), math.exp(-0.5 * rejected), *([1.2] if rejected < 0.1 else []),
+                 1 - math.exp(-2 * near([1.4, 1.45])), 1 - 1 / 8]
+        inside = [v == "OK" for p, v, _ in rows if center - width / 2 <= p <= center + width / 2]
+        success = sum(inside) / len(inside) if inside else 0.0
+        return 0.4 * sum(terms) / len(terms) + 0.35 * success + 0.25 * (1 - width / (w0 + 1e-6))
+
+    best = max((objective(c, w), -w, -c) for c in (0.95 + i * 0.5 / 200 for i in range(201)) for w in (0.05 + j * (widest - 0.05) / 10 for j in range(11)))
+    (band,) = bd.multi_objective_band(tests).collect()
+    assert band.objective == pytest.approx(best[0], rel=1e-9)
+    assert objective(band.center, band.width) == pytest.approx(best[0], rel=1e-9)
+    assert band.width == pytest.approx(-best[1]) and band.success == 1.0
+
+
+@pytest.mark.parametrize(("accuracy", "code"), [(0.8, "weak_models"), (0.9, "adequate_models"), (0.99, "strong_models")])
+def test_quality_report_advice(spark, accuracy, code):
+    rows = [{"p1": 1.0 + i % 7 / 100, "p2": 1.3, "verdict": "NOK" if i % 5 == 0 else "OK", "failed_channels": [2] if i % 5 == 0 else []} for i in range(40)]
+    board = spark.createDataFrame([("base", "forest", accuracy, 1, True), ("base", "network", 0.5, 2, False)],
+                                  "preset string, model string, accuracy double, rank int, is_best boolean")
+    report = quality_report(make_tests(spark, rows), board, anomaly_ratio_limit=-1.0).where("section = 'advice'").collect()
+    advice = {r.text: (r.key, r.value) for r in report}
+    assert advice["check_channel"] == ("2", 8.0) and advice[code] == ("base", accuracy)
+    assert set(advice) == {"check_channel", "high_anomaly_ratio", code}
