@@ -16,7 +16,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 ACCOUNT = r"""(?i)(?:client_?id|access_?key_?id|account|user(?:_?name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s\"'<>]{4,}"
-BLOB = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}"
+BLOB = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}"
 #: In the order in which kinds are listed.  Only the first three are reported on their own.
 KINDS = ("assign", "access", "hex", "account", "endpoint", "blob")
 SECRETS = (0, 2, 5)
