@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaklens import CHANNELS
-from leaklens.functions.stats import pct
 from leaklens.operators.readings import channel_readings
 
 AUDIT_SHEET = "bimal değerleri"
