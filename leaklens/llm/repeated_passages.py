@@ -13,18 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaklens.llm.arrow_text import mix64, text_slices
-from leaklens.llm.groups import BROADCAST_ROWS, stored
+from leaklens.llm.arrow_text import list_parts, mix64, text_slices
+from leaklens.llm.groups import stored
 from leaklens.llm.similar_texts import _runs
 
 #: Bytes that must agree, bytes of the gram that chooses anchors, and grams in a window.
 LENGTH, GRAM = 50, 20
 WINDOW = LENGTH - GRAM + 1
 #: Text bytes whose anchors one task indexes at a time, and passages that one task compares.
-INDEXED, COMPARED = 32 << 20, 1 << 20
+INDEXED, COMPARED = 16 << 20, 1 << 20
 #: Anchors with one gram in a slice of texts from which on they are dealt out by their surroundings.
 OFTEN = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -124,17 +124,21 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(own), np.uint8), np.cumsum([len(t) for t in own])
 
 
-def _per_document(ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Rows (id, found) that hold the rows of ``values`` of each document, as 32-bit numbers."""
-    order = np.argsort(ids, kind="stable")
-    ids, values = ids[order], values[order].astype("<i4")
-    cuts = np.flatnonzero(ids[1:] != ids[:-1]) + 1
-    own = [v.tobytes() for v in np.split(values, cuts)] if len(ids) else []
-    return pa.record_batch([pa.array(ids[np.r_[0, cuts]] if len(ids) else ids, pa.int64()), pa.array(own, pa.binary())], ["id", "found"])
+def joined(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans in order of document and start, with those of a document that overlap or touch made one."""
+    order = np.lexsort((start, ids))
+    ids, start, end = ids[order], start[order].astype(np.int64), end[order].astype(np.int64)
+    if not len(ids):
+        return ids, start, end
+    document = np.cumsum(np.r_[0, ids[1:] != ids[:-1]]) << 32
+    reach = np.maximum.accumulate(document + end)
+    new = np.r_[True, (document + start)[1:] > reach[:-1]]
+    return ids[new], start[new], (reach - document)[np.r_[new[1:], True]]
 
 
-def _marked(batch: pa.RecordBatch, kind: int) -> pa.RecordBatch:
-    return batch.append_column("kind", pa.array([kind] * batch.num_rows, pa.int32()))
+def _found(ids: np.ndarray, start: np.ndarray, end: np.ndarray, kind: int) -> pa.RecordBatch:
+    columns = [pa.array(ids, pa.int64()), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))]
+    return pa.record_batch([*columns, pa.array(np.full(len(ids), kind, np.int32))], ["id", "start", "end", "kind"])
 
 
 def _column(group: pa.Table, name: str, kind: str) -> np.ndarray:
@@ -166,11 +170,21 @@ PASSAGES = {"passage": "<u8", "owner": "<i8", "at": "<i4"}
 
 
 def _decided(ids: np.ndarray, start: np.ndarray, end: np.ndarray, columns: dict[str, str]) -> pa.RecordBatch:
-    """Spans that need no further comparing, as rows of a range below 0 with the spans in the first column."""
-    own = _per_document(ids, np.stack([start, end], axis=1))
-    empty = [pa.array([None] * own.num_rows, pa.binary())] * (len(columns) - 1)
-    low = pa.array([-1] * own.num_rows, pa.int32())
-    return pa.record_batch([low, own.column("id"), own.column("found"), *empty], ["range", "id", *columns])
+    """Spans that need no further comparing: one row per document, in a range below 0, with the spans in the first column."""
+    ids, start, end = joined(ids, start, end)
+    first = np.flatnonzero(np.r_[len(ids) > 0, ids[1:] != ids[:-1]])
+    spans = np.stack([start, end], axis=1).astype("<i4")
+    own = pa.array([v.tobytes() for v in np.split(spans, first[1:])] if len(ids) else [], pa.binary())
+    empty = [pa.nulls(len(own), pa.binary())] * (len(columns) - 1)
+    low = pa.array(np.full(len(own), -1, np.int32))
+    return pa.record_batch([low, pa.array(ids[first], pa.int64()), own, *empty], ["range", "id", *columns])
+
+
+def _spans_of(decided: pa.Table, column: str) -> pa.RecordBatch:
+    """The spans that ``_decided`` put into rows."""
+    size = [len(x.as_buffer()) // 8 for x in decided[column]]
+    spans = _column(decided, column, "<i4").reshape(-1, 2)
+    return _found(np.repeat(decided["id"].to_numpy(), size), spans[:, 0], spans[:, 1], GONE)
 
 
 def _ranges(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -220,8 +234,7 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Which anchors of a key range an earlier document holds with all bytes around them, and which only in part."""
     for group in _runs(batches, ["range"]):
         if group["range"][0].as_py() < 0:
-            for own in group.select(["id", "gram"]).rename_columns(["id", "found"]).to_batches():
-                yield _marked(own, GONE)
+            yield _spans_of(group, "gram")
             continue
         order = np.argsort(_column(group, "owner", ANCHORS["owner"]), kind="stable")
         gram, full, owner, at, behind, shared = (_column(group, c, t)[order] for c, t in ANCHORS.items())
@@ -232,12 +245,12 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lo = hi
         start = at - np.minimum(WINDOW - 1, at)
         gone = known & (at + behind - start >= LENGTH)
-        yield _marked(_per_document(owner[gone], np.stack([start, at + behind], axis=1)[gone]), GONE)
+        yield _found(*joined(owner[gone], start[gone], (at + behind)[gone]), GONE)
         del full, index, start, gone, behind
         gram, owner, at, shared = gram[~known], owner[~known], at[~known], shared[~known]
         order, first, last = _by_gram(gram, owner)
         shared[order] |= np.repeat(owner[order[first]] != owner[order[last]], last - first + 1)
-        yield _marked(_per_document(owner[shared], at[shared]), ASK)
+        yield _found(owner[shared], at[shared], at[shared], ASK)
         del group, order
         pa.default_memory_pool().release_unused()
 
@@ -250,8 +263,8 @@ def _passage_rows(rows: pa.RecordBatch, ranges: int) -> Iterator[pa.RecordBatch]
     """
     raw, ends = _bytes_of(rows.column("text"))
     starts = np.concatenate([[0], ends])
-    asked = [np.frombuffer(b"".join(x), "<i4") + start for x, start in zip(rows.column("asked").to_pylist(), starts, strict=False)]
-    asked = np.concatenate(asked).astype(np.int64)
+    offsets, asked = list_parts(rows.column("asked"))
+    asked = asked.to_numpy() + np.repeat(starts[:-1], np.diff(offsets))
     _, rank, least = _ranked(raw)
     chosen = np.full(len(rank), np.iinfo(np.uint32).max, np.uint32)
     chosen[asked] = rank[asked]
@@ -271,34 +284,36 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The passages that an earlier document holds too."""
     for group in _runs(batches, ["range"]):
         if group["range"][0].as_py() < 0:
-            for own in group.select(["id", "passage"]).rename_columns(["id", "found"]).to_batches():
-                yield _marked(own, GONE)
+            yield _spans_of(group, "passage")
             continue
         passage, owner, at = (_column(group, c, t) for c, t in PASSAGES.items())
         gone = owner > _first_owner(passage, owner)
-        yield _marked(_per_document(owner[gone], np.stack([at, at + LENGTH], axis=1)[gone]), GONE)
+        yield _found(*joined(owner[gone], at[gone], at[gone] + LENGTH), GONE)
 
 
-def merged(spans: np.ndarray) -> np.ndarray:
-    """Sorted spans (start, end) with those that overlap or touch made one."""
-    spans = spans[np.argsort(spans[:, 0], kind="stable")].astype(np.int64)
-    reach = np.maximum.accumulate(spans[:, 1])
-    new = np.r_[True, spans[1:, 0] > reach[:-1]]
-    return np.stack([spans[new, 0], reach[np.r_[new[1:], True]]], axis=1)
+def _whole_spans(found: DataFrame) -> DataFrame:
+    """One row per document with ``spans``: start and end of its found spans in order, those that overlap or touch made one."""
+    in_order = Window.partitionBy("id").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = found.withColumn("new", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = runs.groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    in_turn = F.array_sort(F.collect_list(F.struct("start", "end")))
+    return spans.groupBy("id").agg(F.flatten(F.transform(in_turn, lambda s: F.array(s["start"], s["end"]))).alias("spans"))
 
 
-def _beside(docs: DataFrame, found: DataFrame, name: str, how: str) -> DataFrame:
-    """Join all ``found`` of each document to its text; they go to every executor if they are small."""
-    lists = stored(found.groupBy("id").agg(F.collect_list("found").alias(name)), name)
-    size = lists.agg(F.count("*") + F.sum(F.aggregate(name, F.lit(0), lambda n, x: n + F.length(x)))).first()[0] or 0
-    return docs.join(F.broadcast(lists) if size <= 32 * BROADCAST_ROWS else lists, "id", how)
+def _beside(docs: DataFrame, lists: DataFrame, name: str, how: str) -> DataFrame:
+    """Join the numbers ``name`` of each document to its text; they go to every executor if they fill at most 32 MB."""
+    lists = stored(lists, name)
+    size = lists.agg(F.sum(4 * F.size(name) + 16)).first()[0] or 0
+    return docs.join(F.broadcast(lists) if size <= 32 << 20 else lists, "id", how)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """What an earlier document already holds: ``id``, ``text`` and ``spans`` for every row of ``docs``.
 
-    ``spans`` lists (start, end) in bytes of UTF-8, as binary values of 32-bit numbers
-    that ``merged`` puts together.  They cover every byte that lies in a run of ``LENGTH`` bytes which also occurs in
+    ``spans`` lists start and end of each run in turn, in bytes of UTF-8; runs are in order and don't touch.
+    They cover every byte that lies in a run of ``LENGTH`` bytes which also occurs in
     a document with a smaller ``key``.  Runs are judged on the input and never cross
     documents.  It is null where nothing repeats, for texts that are null (read as
     empty) or shorter than ``LENGTH``, and for rows without a key.  Rows that repeat a
@@ -324,15 +339,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def spread(rows):
         return rows.repartition("range", "id").sortWithinPartitions("range")
 
-    marks = "id bigint, found binary, kind int"
+    marks = "id bigint, start int, `end` int, kind int"
     rows = long.mapInArrow(lambda b: keyed(_anchor_rows, b, ranges), schema(ANCHORS))
     found = stored(spread(rows).mapInArrow(_indexed, marks), "passages")
     shared = found.where(F.col("kind") == ASK)
-    parts = (shared.agg(F.sum(F.length("found").cast("bigint"))).first()[0] or 0) // 4 * WINDOW // COMPARED + 1
-    asked = _beside(long, shared, "asked", "inner")
+    parts = shared.count() * WINDOW // COMPARED + 1
+    asked = _beside(long, shared.groupBy("id").agg(F.collect_list("start").alias("asked")), "asked", "inner")
     rows = asked.mapInArrow(lambda b: keyed(_passage_rows, b, parts), schema(PASSAGES))
     partly = spread(rows).mapInArrow(_compared, marks)
-    return _beside(texts, found.where(F.col("kind") == GONE).union(partly), "spans", "left")
+    return _beside(texts, _whole_spans(found.where(F.col("kind") == GONE).union(partly)), "spans", "left")
 
 
 def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -345,13 +360,11 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
         for batch in batches:
             for rows in text_slices(batch, "text", 4 << 20):
                 out = []
-                for body, found in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist(), strict=True):
-                    body, spans = body.encode("utf-8", "surrogatepass"), np.zeros((0, 2), np.int64)
-                    if found:
-                        spans = merged(np.frombuffer(b"".join(found), "<i4").reshape(-1, 2))
-                    edges = [0, *spans.ravel().tolist(), len(body)]
+                for body, spans in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist(), strict=True):
+                    body, spans = body.encode("utf-8", "surrogatepass"), spans or []
+                    edges = [0, *spans, len(body)]
                     kept = b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                    out.append((len(body), len(body) - len(kept), len(spans), kept))
+                    out.append((len(body), len(body) - len(kept), len(spans) // 2, kept))
                 columns = [pa.array(v, t) for v, t in zip(zip(*out, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)]
                 yield pa.record_batch([rows.column("id"), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
