@@ -25,6 +25,8 @@ LENGTH, GRAM = 50, 20
 WINDOW = LENGTH - GRAM + 1
 #: Text bytes whose anchors one task indexes at a time, and passages that one task compares.
 INDEXED, COMPARED = 16 << 20, 1 << 20
+#: Text bytes that a task works on at a time; its arrays take some 40 times that.
+SLICE = 2 << 20
 #: Anchors with one gram in a slice of texts from which on they are dealt out by their surroundings.
 OFTEN = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -330,7 +332,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     def keyed(make, batches, ranges):
         for batch in batches:
-            for rows in text_slices(batch, "text", 4 << 20):
+            for rows in text_slices(batch, "text", SLICE):
                 yield from make(rows, ranges)
 
     def schema(columns):
@@ -358,7 +360,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
 
     def cut(batches):
         for batch in batches:
-            for rows in text_slices(batch, "text", 4 << 20):
+            for rows in text_slices(batch, "text", SLICE):
                 out = []
                 for body, spans in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist(), strict=True):
                     body, spans = body.encode("utf-8", "surrogatepass"), spans or []
