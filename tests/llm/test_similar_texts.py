@@ -8,7 +8,7 @@ import pytest
 from leaklens.llm import similar_texts as module
 from leaklens.llm.components import components
 from leaklens.llm.queries import similar_documents
-from leaklens.llm.similar_texts import similar_texts
+from leaklens.llm.similar_texts import similar_texts, sketch_groups
 
 
 def expected(texts, words=4, percent=85):
@@ -57,6 +57,15 @@ def test_large_groups_are_compared_in_blocks(make_docs, monkeypatch):
     assert found(similar_texts(make_docs(texts), 4, 85)) == expected(dict(enumerate(texts)))
 
 
+def test_sketch_keys_are_shuffled_once(spark, capsys):
+    chunks = spark.createDataFrame([(1, 7), (1, 5), (1, 5), (2, 7), (3, 8), (3, 8), (4, 9), (4, 7)], "key bigint, node bigint")
+    groups = sketch_groups(chunks)
+    assert sorted(map(tuple, groups.collect())) == [(5, 5), (5, 7), (7, 7), (7, 9)]
+    capsys.readouterr()
+    sketch_groups(chunks).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(key") == 1
+
+
 def test_empty_table_and_repeated_rows(make_docs):
     assert similar_texts(make_docs([])).count() == 0
     assert similar_texts(make_docs(["a b c d e f"] * 3, ids=[5, 5, 3])).collect().count((5, 2, 3)) == 2
