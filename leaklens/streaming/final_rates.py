@@ -52,7 +52,7 @@ def _advance(requests: DataFrame, state: DataFrame, outside: Column) -> tuple[Da
     return placed.where("late").drop("late", "before"), windows.join(times, "station").unionByName(marks)
 
 
-def watch_rates(spark: SparkSession, source: str, bands: DataFrame, out: str, files_per_trigger: int = 1):
+def watch_rates(spark: SparkSession, source: str, bands: DataFrame, out: str, files_per_trigger: int = 100):
     """Start the stream over the request files in ``source``, which hold requests in order of arrival; returns the query."""
     outside = _outside(bands)
 

@@ -15,6 +15,7 @@ from leaklens.operators.distributions import density_band
 from leaklens.operators.scoring import ensemble_predict
 from leaklens.sources.tables import load_requests, load_tests
 from leaklens.streaming import scoring as st
+from leaklens.streaming.final_rates import watch_rates
 
 
 def _write_parts(pdf: pd.DataFrame, folder: str, parts: int) -> list[str]:
@@ -81,7 +82,7 @@ def test_recent_predictions_keep_latest_per_station(spark):
     src = tempfile.mkdtemp(prefix="leaklens-log-")
     _write_parts(pdf, src, 4)
     out = tempfile.mkdtemp(prefix="leaklens-recent-")
-    st.recent_predictions_stream(spark, src, out, log_schema=schema).awaitTermination()
+    st.recent_predictions_stream(spark, src, out, log_schema=schema, files_per_trigger=1).awaitTermination()
     got = st.latest_snapshots(spark, out).toPandas().sort_values(["station", "rank"])
     want = []
     for station, g in pdf.groupby("station"):
@@ -90,6 +91,20 @@ def test_recent_predictions_keep_latest_per_station(spark):
     assert list(got[["station", "rank", "request_id", "retained"]].itertuples(index=False, name=None)) == want
 
 
+def test_small_request_files_share_a_batch(spark, tmp_path):
+    # Made-up requests, one per file.
+    at = dt.datetime(2024, 5, 1)
+    rows = [(i, "ST-01", at, at + dt.timedelta(minutes=i), 0.8, 1.3, 1.8, 2.4, "GECE", False) for i in range(6)]
+    source, out = str(tmp_path / "requests"), str(tmp_path / "out")
+    spark.createDataFrame(rows, st.REQUEST_SCHEMA).repartition(6, "request_id").write.option("maxRecordsPerFile", 1).parquet(source)
+    bands = spark.createDataFrame([(1, 1.0, 2.0)], "channel int, lo double, hi double")
+    watch_rates(spark, source, bands, f"{out}/rates").awaitTermination()
+    st.score_stream(spark, source, None, bands, f"{out}/scores").awaitTermination()
+    assert st.read_log(spark, f"{out}/scores").count() == 6
+    for table in ("rates/open", "scores/log"):
+        assert len([f for f in os.listdir(f"{out}/{table}") if f.startswith("batch=")]) == 1
+
+
 def test_late_and_replayed_requests_and_missing_readings(spark, sf0001, base_models):
     # Made-up requests: number 4 arrives ten days late, number 1 is replayed after a month, number 2 lacks readings.
     day = dt.timedelta(days=1)
