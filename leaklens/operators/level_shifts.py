@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaklens.operators.distributions import pass_baseline
+from leaklens.operators.ordered import default_buckets
 from leaklens.operators.readings import channel_readings
 from leaklens.session import shared_root
 
 #: Normal deviations that are always allowed, beyond which a reading counts no more, and whose sum makes a shift.
 ALLOWANCE, LIMIT, ALARM = 0.5, 3.0, 8.0
+#: Readings in a range, about: a task holds one range in memory.
+RANGE_ROWS = 500_000
 DIRECTIONS = {"up": 1.0, "down": -1.0}
 ENDS = "part int, channel int, direction string, total double, least double, alone double, first_id bigint"
 PIECES = ("channel int, direction string, first_id bigint, started_at timestamp_ntz, signal_at timestamp_ntz, "
@@ -111,7 +114,8 @@ def level_shifts(tests: DataFrame) -> DataFrame:
     order = ["channel", "tested_at", "test_id"]
     # The borders are drawn from a sample: both passes must see the same ones.
     shared_root(tests.sparkSession)
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    ranges = max(default_buckets(tests), -(-rows.count() // RANGE_ROWS))
+    ranged = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()).checkpoint()
     carried = carried_sums(ranged.mapInPandas(_ends, ENDS).collect())  # a few numbers for every range
     pieces = ranged.mapInPandas(lambda batches: _runs(batches, carried), PIECES)
     shifts = pieces.groupBy("channel", "direction", "first_id").agg(

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from leaklens.operators import level_shifts as ls
 from leaklens.operators.level_shifts import level_shifts
 from leaklens.sources.tables import load_tests
 from tests.helpers import make_tests
@@ -63,6 +64,20 @@ def test_planted_shifts(spark, partitions):
     assert any(n > 100 for *_, n, _ in got.values())
 
 
+def test_ranges_grow_in_number_not_in_size(spark, monkeypatch):
+    draw, parts, carried = random.Random(2), set(), ls.carried_sums
+
+    def seen(ends):
+        parts.update(e.part for e in ends)
+        return carried(ends)
+
+    monkeypatch.setattr(ls, "carried_sums", seen)
+    monkeypatch.setattr(ls, "RANGE_ROWS", 100, raising=False)
+    tests = make_tests(spark, [{"p1": round(draw.gauss(1 + (1000 < i < 1200), 0.05), 3)} for i in range(3000)]).cache()
+    assert _found(tests) == _expected(tests)
+    assert len(parts) >= 25
+
+
 def test_stored_tests(spark, sf001):
     tests = load_tests(spark, sf001)
     assert _found(tests) == _expected(tests)
