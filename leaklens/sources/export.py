@@ -34,8 +34,7 @@ def export_projection(tests: DataFrame) -> DataFrame:
 
 def export_tests(tests: DataFrame, folder: str) -> DataFrame:
     """Write the projection as JSON records and as Parquet below ``folder``."""
-    proj = export_projection(tests)
     root = folder.rstrip("/")
-    write_version(proj, f"{root}/json", fmt="json")
-    path = write_version(proj, f"{root}/parquet")
-    return tests.sparkSession.read.parquet(path)
+    stored = tests.sparkSession.read.parquet(write_version(export_projection(tests), f"{root}/parquet"))
+    write_version(stored, f"{root}/json", fmt="json")  # from the stored rows, so that the tests are prepared once
+    return stored

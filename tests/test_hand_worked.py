@@ -106,6 +106,19 @@ def test_export_keeps_every_field(spark):
     assert sorted(records, key=lambda r: r["test_id"]) == [got[i].asDict() for i in (0, 1)]
 
 
+def test_export_prepares_every_test_once(spark):
+    prepared = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            prepared.add(rows.num_rows)
+            yield rows
+
+    tests = make_tests(spark, [{"p1": 0.8}, {"p1": 0.5}, {"p1": 0.6}])
+    assert export_tests(tests.mapInArrow(count, tests.schema), new_run_path(spark, "export-test")).count() == 3
+    assert prepared.value == 3
+
+
 def test_channel_report_holds_the_yield(spark):
     tests = make_tests(spark, [{"p1": 0.8}, {"p1": 0.8}, {"p1": 0.5, "verdict": "NOK", "failed_channels": [1]}])
     got = {(r.section, r.key, r.metric): r.value for r in channel_report(tests).collect()}
