@@ -94,3 +94,14 @@ def test_metrics_tell_how_many_rows_were_fitted(spark):
     metrics, _ = fit_model(rows, "forest", new_run_path(spark, "fit-test"))
     got = spark.createDataFrame([metrics], METRICS).first()
     assert got.n_train == rows.n_train and got.n_fit == rows.train.where("chosen").count() < 200
+
+
+def test_split_cuts_each_label_in_the_order_of_the_hash(spark):
+    tests = make_tests(spark, [{"p1": 1.0 + i / 100, "verdict": "NOK" if i % 3 else "OK"} for i in range(101)])
+    features = ml.feature_table(tests, ("base",))
+    split = ml.stratified_split(features)
+    got = {r.test_id: r.split for r in split.collect()}
+    hashed = features.select("test_id", "label", F.xxhash64(F.lit(ml.SEED), F.lit(0), F.col("test_id")).alias("h")).collect()
+    for label in (0, 1):
+        ids = [r.test_id for r in sorted(hashed, key=lambda r: (r.h, r.test_id)) if r.label == label]
+        assert [got[i] for i in ids] == ["test"] * (len(ids) // 5) + ["train"] * (len(ids) - len(ids) // 5)
