@@ -96,6 +96,28 @@ def test_metrics_tell_how_many_rows_were_fitted(spark):
     assert got.n_train == rows.n_train and got.n_fit == rows.train.where("chosen").count() < 200
 
 
+def test_tree_models_answer_once_for_rows_between_the_same_split_points(spark):
+    rows = [{"p1": i % 50 / 10, "p2": i % 7 / 3, "p3": 1.0, "p4": i % 11 / 5, "verdict": "NOK" if i % 50 + i % 7 > 35 else "OK"} for i in range(600)]
+    known = training_rows(make_tests(spark, rows), "base")
+    fine = ml.apply_scaling(ml.feature_table(make_tests(spark, [r | {"p1": r["p1"] + i / 6000} for i, r in enumerate(rows)]), ("base",)), known.scaler)
+    for model in ("forest", "boosted"):
+        fitted = ml.estimator(model, replace(known.preset, forest_trees=5, forest_depth=4, boosted_rounds=4)).fit(known.fit)
+        want = fitted.transform(fine).select("test_id", "prediction", ml.top_probability().alias("top_probability")).collect()
+
+        asked = []
+
+        class Counting:
+            stages = fitted.stages
+
+            def transform(self, cells):
+                asked.append(cells.count())
+                return fitted.transform(cells)
+
+        got = ml.predict(Counting(), fine).select("test_id", "prediction", "top_probability").collect()
+        assert sorted(got) == sorted(want) and len(got) == 600
+        assert sum(asked) < 400
+
+
 def test_split_cuts_each_label_in_the_order_of_the_hash(spark):
     tests = make_tests(spark, [{"p1": 1.0 + i / 100, "verdict": "NOK" if i % 3 else "OK"} for i in range(101)])
     features = ml.feature_table(tests, ("base",))
