@@ -83,6 +83,11 @@ def test_packed_documents(spark, data_root, make_docs, stored_texts, definition)
     assert n <= 1.02 * tokens / 2048 + 1
 
 
+def test_lean_pieces_are_the_same(make_docs, definition):
+    docs = make_docs(TEXTS)
+    assert sorted(cut_pieces(docs, definition, 0, lean=True).collect()) == sorted(cut_pieces(docs, definition, 0).collect())
+
+
 def test_local_search_empties_bins():
     sizes = np.array([6, 6, 5, 5, 5, 4, 4, 4])
     start = best_fit(sizes, 13)
