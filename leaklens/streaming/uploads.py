@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leaklens.functions.stats import pct
 from leaklens.operators.ordered import running_totals
 from leaklens.operators.uploads import file_tests
+from leaklens.session import shared_root
 from leaklens.sources.workbook import SCAN_COLUMNS, scan_files
 from leaklens.streaming.scoring import file_stream
 
@@ -70,13 +71,15 @@ def upload_log(spark: SparkSession, out: str, first: DataFrame) -> DataFrame:
     ``first`` is the stored test table before any upload.
     """
     files, figures = _files(spark, out), ("tests", "ok", "nok")
-    stored = _counts(first, "workbook").select(F.col("workbook").alias("path"), *[F.col(c).alias(f"first_{c}") for c in figures])
+    shared_root(spark)
+    counts = _counts(first, "workbook").checkpoint()  # the tests themselves are read once
+    stored = counts.select(F.col("workbook").alias("path"), *[F.col(c).alias(f"first_{c}") for c in figures])
     versions = Window.partitionBy("path").orderBy("file_id")
     effective = files.where("effective").join(stored, "path", "left").select(
         "file_id", *figures, *[F.coalesce(F.lag(c).over(versions), F.col(f"first_{c}"), F.lit(0)).alias(f"old_{c}") for c in figures])
     changes = files.drop(*figures).join(effective, "file_id", "left").na.fill(0)
     changes = changes.withColumns({f"more_{c}": F.col(c) - F.col(f"old_{c}") for c in figures})
-    start = first.select(F.struct(F.count(F.lit(1)).alias("tests"), *[F.count_if(F.col("verdict") == v).alias(v.lower()) for v in ("OK", "NOK")])).scalar()
+    start = counts.select(F.struct(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures])).scalar()
     after = running_totals(changes, ["file_id"], [f"more_{c}" for c in figures])
     total, ok, nok = (F.col(f"more_{c}_so_far") + start[c] for c in figures)
     return after.select("file_id", "path", "readable", "tests", F.col("old_tests").alias("replaced"), total.alias("total"),

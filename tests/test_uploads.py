@@ -17,6 +17,7 @@ from leaklens.sources.store import read_current
 from leaklens.sources.workbook import current_cells, scan_files, unreadable_files
 from leaklens.streaming.monitor import monitor_stations, station_hours
 from leaklens.streaming.scoring import REQUEST_SCHEMA
+from leaklens.streaming.uploads import SUMMARY_SCHEMA, upload_log
 from tests.helpers import make_tests
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -79,6 +80,22 @@ def test_refresh_replaces_a_workbook_once(spark):
     assert again.where("NOT before <=> after").count() == 0
 
 
+def test_log_reads_the_stored_tests_once(spark, tmp_path):
+    spark.createDataFrame([(1, "a.xlsx", True, 3, 2, 1, 1)], SUMMARY_SCHEMA).write.parquet(f"{tmp_path}/files/batch=0")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    columns = "workbook string, verdict string"
+    first = spark.createDataFrame([("a.xlsx", "OK"), ("b.xlsx", "NOK")], columns).mapInArrow(counted, columns)
+    row = upload_log(spark, str(tmp_path), first).first()
+    assert (row.tests, row.replaced, row.total, row.ok, row.nok) == (2, 1, 3, 1, 2)
+    assert read.value == 2
+
+
 def test_rejected_cells(spark):
     header = ["Değer 1", "Tarih", "Test OK", "Bimal OK", "Açıklama"]
     rows = [["0,8", "01.02.2024", "OK", "NOK", "x"], ["yok", "31.02.2024", "belki", "?", "-"], ["9", "", " ", "", "y"]]
