upload_log: merge uploads without shuffling the stored tests again

Symptom: upload_log shuffled 622 MB for 49 MB of input (1.6 million tests, 503 workbook files).
Evidence: copies of stored tests were searched three times (227 + 25 + 25 MB), the tests left over were shuffled by workbook to drop re-uploaded ones (166 MB), and the uploaded cells were joined to their newest files five times (about 70 MB).
Fix: the stored tests without copies are written once and read for the merge and the log. The names of uploaded workbooks and the newest files are written too, so Spark knows their size: it broadcasts them while they are small and shuffles both sides when they are not.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1130 -> 1137 s, shuffle 7.01 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.63 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4993 -> 4693 s, shuffle 43.04 -> 22.00 GB, spill 7.68 -> 7.63 GB, read 5.31 -> 9.54 GB, longest task 51 -> 51 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1214 -> 1166 s, shuffle 7.13 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.68 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -27,6 +27,7 @@ from leaklens.functions.text import (
     with_parsed_reading,
 )
 from leaklens.operators.ordered import running_totals
+from leaklens.sources.store import written_once
 
 SHEET_KEY = ["workbook", "sheet"]
 ROW_KEY = ["workbook", "sheet", "sheet_index", "row_index"]
@@ -282,7 +283,8 @@ def merge_tests(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
     New ids continue after the largest id of the rows that stay, so merging
     the same upload again gives the same table.
     """
-    uploaded_books = uploaded.select("workbook").distinct()
+    # One row per workbook: few beside the tests, which are then filtered where they are.
+    uploaded_books = written_once(uploaded.select("workbook").distinct(), "uploaded_books")
     kept = stored.join(uploaded_books, "workbook", "left_anti")
     base = kept.agg(F.max("test_id")).scalar()
     fresh = uploaded.withColumn("test_id", F.coalesce(base, F.lit(-1)) + F.lit(1) + F.col("test_id"))

@@ -30,7 +30,8 @@ from leaklens.operators import yields as yl
 from leaklens.session import new_run_path, shared_path
 from leaklens.plans import jobs, reports as rp, training
 from leaklens.sources.export import export_tests
-from leaklens.sources.workbook import current_cells, scan_files
+from leaklens.sources.store import written_once
+from leaklens.sources.workbook import current_cells, newest_files, scan_files
 from leaklens.streaming import final_rates, monitor, scoring as st, sessions, uploads
 from leaklens.sources.tables import REQUESTS, TESTS, WORKBOOKS, load_cells, load_exports, load_requests, load_tests, read_table, table_path
 
@@ -381,8 +382,10 @@ def upload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge workbook files into the current test table as they arrive, and log what each changed."""
     out, first = new_run_path(spark, "upload_log"), load_tests(spark, data_dir)
+    first = written_once(first, "first_tests")  # merged below, then counted for the log
     uploads.watch_uploads(spark, table_path(data_dir, WORKBOOKS), out).awaitTermination()
-    jobs.merge_upload(first, current_cells(uploads.arrived_cells(spark, out)), stored_tables(spark, data_dir))
+    cells = uploads.arrived_cells(spark, out)
+    jobs.merge_upload(first, current_cells(cells, written_once(newest_files(cells), "newest_files")), stored_tables(spark, data_dir))
     return uploads.upload_log(spark, out, first)
 
 

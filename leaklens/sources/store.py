@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leaklens.session import new_run_path
+
 POINTER = "_CURRENT"
 
 
@@ -65,6 +67,17 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", partition
     return f"{root}/{version}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table of this run: worked out once, however often it is read.
+
+    Spark knows the size of a written table when it plans a join, so it broadcasts a small one
+    without shuffling the other side first, and shuffles both when the table has grown.
+    """
+    path = new_run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def current_path(spark: SparkSession, table_dir: str) -> str | None:
     root = table_dir.rstrip("/")
     version = _read_text(spark, f"{root}/{POINTER}")

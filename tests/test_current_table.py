@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from leaklens.operators.ingest import merge_tests
 from leaklens.operators.yields import verdict_summary
 from leaklens.plans import catalog, jobs
 from leaklens.session import new_run_path
@@ -25,6 +26,10 @@ def _rows(tests):
     return sorted((r.test_id, r.workbook, r.verdict) for r in tests.collect())
 
 
+def _ids(tests):
+    return sorted((r.test_id, r.workbook) for r in tests.collect())
+
+
 def test_upload_stop_rerun_and_merge(spark, monkeypatch):
     folder = new_run_path(spark, "current-table-test")
     jobs.ingest_workbooks(_cells(spark, "a.xlsx", ["OK", "NOK"]), folder)
@@ -44,6 +49,30 @@ def test_upload_stop_rerun_and_merge(spark, monkeypatch):
     assert verdict_summary(jobs.current_tests(spark, folder)).first().ok == 2
 
 
+def test_merge_filters_the_stored_tests_where_they_are(spark):
+    stored = make_tests(spark, [{"workbook": w} for w in ("a.xlsx", None, "b.xlsx", "b.xlsx")])
+    none = make_tests(spark, [{}]).where("test_id < 0")
+    assert _ids(merge_tests(stored, none)) == [(0, "a.xlsx"), (1, None), (2, "b.xlsx"), (3, "b.xlsx")]
+    merged = merge_tests(stored, make_tests(spark, [{"workbook": "b.xlsx"}, {"workbook": None}]))
+    assert _ids(merged) == [(0, "a.xlsx"), (1, None), (2, "b.xlsx"), (3, None)]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_upload_log_looks_for_copies_of_stored_tests_once(spark, sf0001, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    tests = catalog.load_tests(spark, sf0001)
+    monkeypatch.setattr(catalog, "load_tests", lambda *_: tests.mapInArrow(counted, tests.schema))
+    assert catalog.upload_log(spark, sf0001).count() > 0
+    assert read.value == tests.count()
+
+
 def test_upload_reply(spark):
     folder = new_run_path(spark, "upload-reply-test")
     row = jobs.upload_summary(_cells(spark, "a.xlsx", ["OK", "OK", "NOK", "belki"]), folder).first()
