band_backtest: look for copies of tests once, and place readings once

Symptom: band_backtest shuffled 603 MB for 1.6 million tests (49 MB as stored).
Evidence: every band method searched the tests for copies again, up to 69 MB each time, and both adaptive methods put all readings in order, 103 MB each.
Fix: the nine columns that the methods need are written once without copies, and both adaptive methods share one table of ordered readings. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1127 -> 625 s, shuffle 6.92 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 3.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 338 -> 337 MB; at 6 GB of input CPU 4549 -> 2151 s, shuffle 41.53 -> 11.88 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 20.13 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 1097 -> 634 s, shuffle 6.92 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 3.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -11,6 +11,7 @@ candidate is scored in the same pass.  The methods then pick per channel.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from leaklens.operators.ordered import positioned
 from leaklens.operators.readings import channel_readings
 from leaklens.operators.yields import moments_of
 from leaklens.session import shared_root
+from leaklens.sources.store import written_once
 
 BAND_MAX = 3.0
 CENTER_STEPS = 200
@@ -288,17 +290,24 @@ def _rising_moments(placed: DataFrame, overall: DataFrame) -> DataFrame:
     return sums.select("channel", "n", (F.col("m") + shift).alias("m"), F.sqrt(variance).alias("s"))
 
 
-def adaptive_band(tests: DataFrame, slack: float = 0.0, recent_share: float = 0.3, weighted: bool = False) -> DataFrame:
+def placed_readings(tests: DataFrame) -> DataFrame:
+    """Every non-null reading with its position ``pos`` within its channel, in load order."""
+    return positioned(band_readings(tests).select("channel", "test_id", "value"), "channel", [F.col("test_id")])
+
+
+def adaptive_band(tests: DataFrame, slack: float = 0.0, recent_share: float = 0.3, weighted: bool = False,
+                  placed: DataFrame | None = None) -> DataFrame:
     """Band centred on the mean pulled toward the most recent readings (load order).
 
-    With ``weighted`` later readings also weigh more in the mean and deviation.
+    With ``weighted`` later readings also weigh more in the mean and deviation.  ``placed`` are the
+    ``placed_readings`` of the tests, where the caller has them already.
     """
     readings = band_readings(tests)
     counts = value_counts(readings)
     overall = readings.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.stddev_pop("value").alias("s")
     )
-    placed = positioned(readings.select("channel", "test_id", "value"), "channel", [F.col("test_id")])
+    placed = placed if placed is not None else placed_readings(tests)
     if weighted:
         overall = _rising_moments(placed, overall)
     tail = placed.join(F.broadcast(overall.select("channel", "n")), "channel").where(
@@ -342,11 +351,13 @@ def band_backtest(tests: DataFrame, cutoff: dt.datetime, slack: float = 1e-9) ->
     ``coverage`` the share of later readings that lie inside.
     """
     since = F.col("tested_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    # Every method reads the tests several times: what they need of them is written down first.
+    tests = written_once(tests.select("test_id", "tested_at", "verdict", "audit_verdict", "failed_channels", *[f"p{n}" for n in CHANNELS]), "backtest_tests")
     past, future = tests.where(~since), value_counts(band_readings(tests.where(since)))
     columns = ("method", "channel", "lo", "hi", F.col("success").alias("past_success"))
-    bands = adaptive_band(past, slack, weighted=True).select(*columns)
-    for method in BAND_METHODS.values():
-        bands = bands.unionByName(method(past, slack).select(*columns))
+    adaptive = partial(adaptive_band, placed=placed_readings(past))
+    methods = BAND_METHODS | {"adaptive": adaptive, "adaptive_weighted": partial(adaptive, weighted=True)}
+    bands = reduce(DataFrame.unionByName, [method(past, slack).select(*columns) for method in methods.values()])
     # A handful of rows, each the end of a long plan that is used twice below.
     shared_root(tests.sparkSession)
     scored = score_bands(future, bands.checkpoint(), ["method"], slack)

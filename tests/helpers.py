@@ -30,3 +30,15 @@ def make_tests(spark: SparkSession, rows: list[dict]):
             rec += [p, p, p, False]
         out.append(tuple(rec))
     return spark.createDataFrame(out, TESTS_SCHEMA)
+
+
+def counted(df):
+    """``df``, and a counter of the rows that are read of it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read

@@ -18,7 +18,7 @@ from leaklens.sources.workbook import current_cells, scan_files, unreadable_file
 from leaklens.streaming.monitor import monitor_stations, station_hours
 from leaklens.streaming.scoring import REQUEST_SCHEMA
 from leaklens.streaming.uploads import SUMMARY_SCHEMA, upload_log
-from tests.helpers import make_tests
+from tests.helpers import counted, make_tests
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 FILES = "file_id bigint, path string, content binary"
@@ -128,7 +128,9 @@ def test_bands_on_later_tests(spark):
     past = [{"p1": 1.0 + 0.01 * (i % 5), "tested_at": old} for i in range(20)]
     later = [{"p1": 1.02, "tested_at": new}, {"p1": 1.02, "tested_at": new, "verdict": "NOK"}, {"p1": 2.9, "tested_at": new},
              {"p1": None, "tested_at": new}, {"p1": 1.02, "tested_at": None}]
-    got = {r.method: r for r in band_backtest(make_tests(spark, past + later), new).collect()}
+    tests, read = counted(make_tests(spark, past + later))
+    got = {r.method: r for r in band_backtest(tests, new).collect()}
+    assert read.value == 25  # each test once, for all methods
     assert set(got) == {"max_yield", "multi_objective", "robust", "adaptive", "adaptive_weighted"}
     for method in ("adaptive", "adaptive_weighted", "robust"):
         assert (got[method].past_success, got[method].future_n, got[method].future_success) == (1.0, 2, 0.5)
