channel_condition: read stored tests and uploaded cells without repeated shuffles

Symptom: channel_condition shuffled 561 MB for 1.6 million tests and 503 workbook files (49 MB as stored).
Evidence: the upload job searched the stored tests for copies once for the merge and again for the next free id, and joined the uploaded cells to their newest files five times. Dropping re-uploaded workbooks shuffled all stored tests by workbook (166 MB).
Fix: upload_refresh writes the tests without copies and the newest files once. The merge broadcasts the files and workbook names only while Spark finds them small, else it shuffles both sides as before. The merge itself came with the change to upload_log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1468 -> 1361 s, shuffle 6.17 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.76 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6174 -> 6325 s, shuffle 37.99 -> 19.21 GB, spill 7.15 -> 7.22 GB, read 7.26 -> 11.31 GB, longest task 57 -> 53 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1404 -> 1337 s, shuffle 6.26 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.74 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -24,9 +24,9 @@ from leaklens.operators.summaries import daily_summaries
 from leaklens.operators.uploads import file_tests
 from leaklens.plans.reports import bundle, to_long
 from leaklens.sources.records import record_history, record_ingest
-from leaklens.sources.store import read_current, write_version
+from leaklens.sources.store import read_current, write_version, written_once
 from leaklens.sources.tables import distinct_tests
-from leaklens.sources.workbook import current_cells, scan_files, unreadable_files
+from leaklens.sources.workbook import current_cells, newest_files, scan_files, unreadable_files
 
 
 def _store(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -54,8 +54,10 @@ def upload_refresh(files: DataFrame, stored: DataFrame, folder: str) -> DataFram
     """
     scanned = _store(scan_files(files), folder, "scanned_cells")
     write_version(unreadable_files(scanned), f"{folder.rstrip('/')}/unreadable_files")
+    stored = written_once(stored, "tests_before")  # merged below, and read for every figure before
+    cells = current_cells(scanned, written_once(newest_files(scanned), "newest_files"))
     before = _yield_figures(stored).withColumnRenamed("value", "before")
-    after = _yield_figures(merge_upload(stored, current_cells(scanned), folder)).withColumnRenamed("value", "after")
+    after = _yield_figures(merge_upload(stored, cells, folder)).withColumnRenamed("value", "after")
     return before.join(after, ["section", "key", "metric"], "full").select("section", "key", "metric", "before", "after")
 
 

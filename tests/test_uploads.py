@@ -69,7 +69,9 @@ def test_refresh_replaces_a_workbook_once(spark):
     stored = make_tests(spark, [{"workbook": "a.xlsx", "verdict": "NOK", "p1": 1.0, "failed_channels": [1]}, {"workbook": "kept.xlsx", "p1": 0.8}])
     files = spark.createDataFrame([(1, "a.xlsx", _workbook([HEADER, PASSED, FAILED])), (2, "kept.xlsx", b"cut")], FILES)
     folder = new_run_path(spark, "refresh-test")
-    got = {(r.section, r.key, r.metric): (r.before, r.after) for r in upload_refresh(files, stored, folder).collect()}
+    tests, read = counted(stored)
+    got = {(r.section, r.key, r.metric): (r.before, r.after) for r in upload_refresh(files, tests, folder).collect()}
+    assert read.value == 2  # each stored test once, for the merge and all figures
     assert got["verdict_summary", "", "total"] == (2.0, 3.0)
     assert got["verdict_summary", "", "yield_all"] == (50.0, 100 * 2 / 3)
     assert got["channel_yield", "1", "ok"] == (1.0, 2.0)
